@@ -37,6 +37,8 @@ def hot_keys(counts: DataFrame, keys: list[str], count_col: str,
     """Keys whose ``count_col`` exceeds ``rows_per_split``, with the number of
     splits to spread them over.  At most ``max_hot_keys`` rows (the heaviest),
     so the result is safe to broadcast whatever the data size."""
+    if rows_per_split < 1:
+        raise ValueError("rows_per_split must be at least 1")
     if max_splits is None:
         max_splits = _max_splits(counts.sparkSession)
     splits = F.least(F.ceil(F.col(count_col) / F.lit(rows_per_split)), F.lit(max_splits)).cast("int")
