@@ -19,10 +19,38 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str) -> DataFram
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def numbered(df: DataFrame, partition_by: list[str], order: list[Column], col: str) -> DataFrame:
-    """Row numbers 1, 2, 3 ... without gaps within each group."""
-    w = Window.partitionBy(*partition_by).orderBy(*order)
-    return df.withColumn(col, F.row_number().over(w).cast("int"))
+def numbered(df: DataFrame, partition_by: list[str], order: list[Column], col: str,
+             partitions: int | None = None) -> DataFrame:
+    """Row numbers 1, 2, 3 ... without gaps within each group, ``order`` being a
+    total order within the group.
+
+    A group may be far larger than one task can sort, so no window is taken over
+    a whole group.  Rows are range-partitioned on (group, order), which splits a
+    large group over many partitions, and sorted within each partition; a row's
+    position inside its partition comes from ``monotonically_increasing_id``.
+    The offset of each (group, partition) is the number of the group's rows in
+    lower partitions, computed from a table of one count per (group,
+    partition), and added to the position."""
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(c) for c in partition_by] + list(order)
+    placed = (df.repartitionByRange(partitions, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    pieces = placed.groupBy(*partition_by, "_pid").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*[F.col(c).alias(f"_g_{c}") for c in partition_by],
+                            F.col("_pid").alias("_g_pid"), "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = None
+    for c in partition_by + ["_pid"]:
+        part = F.col(c).eqNullSafe(F.col(f"_g_{c.lstrip('_')}" if c == "_pid" else f"_g_{c}"))
+        cond = part if cond is None else cond & part
+    joined = placed.join(offsets, cond, "inner")
+    number = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    return joined.select(*df.columns, number.alias(col))
 
 
 def competition_rank(df: DataFrame, by: list[str], col: str, descending: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
 from shiftbook.operators.ranking import top_k
+from shiftbook.operators.skew import skew_safe_join
 from shiftbook.rules import DEFAULT_RULES, Rules
 
 
@@ -145,7 +146,7 @@ def upcoming_shift_list(p: DataFrame, a: DataFrame, as_of: datetime, days: int =
     rows = p.where(F.col("vanid").isNotNull() & C.standing(rules)
                    & (F.col("date") > t) & (F.col("date") <= F.date_add(t, days)))
     org = person_organizers(a).groupBy("vanid").agg(F.min("organizer").alias("organizer"))
-    return (rows.join(org, "vanid", "left")
+    return (skew_safe_join(rows, org, ["vanid"], "left")
             .select("vanid", "name", "phone", "cell_phone", "event", "date", "time", "status", "organizer")
             .distinct())
 

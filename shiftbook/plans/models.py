@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
-from shiftbook.operators.skew import hot_keys, salted_join
+from shiftbook.operators.skew import hot_keys, salted_join, skew_safe_join
 from shiftbook.rules import DEFAULT_RULES, Rules
 
 _ROLES = ("Canvasser", "Phonebanker", "Textbanker", "Host", "Data Entry", "Driver")
@@ -95,7 +95,7 @@ def flake_scoring_features(p: DataFrame, rows: DataFrame, as_of: datetime, rules
     t = C.today(as_of)
     totals = (_person_days(p.where(F.col("date") < t), rules).groupBy("vanid")
               .agg(F.sum("n_comp").alias("_c"), F.sum("n_flake").alias("_f"), F.sum("n_rows").alias("_r")))
-    joined = rows.join(totals, "vanid", "left")
+    joined = skew_safe_join(rows, totals, ["vanid"], "left")
     return _shift_features(joined).withColumns(_history_columns(F.col("_c"), F.col("_f"), F.col("_r")))
 
 
