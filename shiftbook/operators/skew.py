@@ -62,14 +62,22 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFram
 
     ``hot`` holds ``keys`` and ``_splits`` (see ``hot_keys``).  The result has
     the same rows as the plain join; the salt is a hash of the big-side row, so
-    a recomputed task assigns the same salts."""
+    a recomputed task assigns the same salts.  Big-side rows with a NULL key
+    can match nothing and are spread over all salts, however many there are."""
     hot_b = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.col(SPLITS)))
     cond = None
     for key in keys:
         part = big[key].eqNullSafe(hot_b[f"_hot_{key}"])
         cond = part if cond is None else cond & part
-    salt = F.when(F.col(SPLITS).isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col(SPLITS)).cast("int"))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    # A row with a NULL key matches nothing, so any salt will do: spread them all.
+    any_null = None
+    for key in keys:
+        part = F.col(key).isNull()
+        any_null = part if any_null is None else any_null | part
+    salt = (F.when(any_null, F.pmod(row_hash, F.lit(_max_splits(big.sparkSession))).cast("int"))
+            .when(F.col(SPLITS).isNull(), F.lit(0))
+            .otherwise(F.pmod(row_hash, F.col(SPLITS)).cast("int")))
     big_salted = (big.join(hot_b, cond, "left")
                   .withColumn(SALT, salt)
                   .drop(SPLITS, *[f"_hot_{k}" for k in keys]))
