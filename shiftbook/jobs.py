@@ -15,7 +15,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.operators import features, filters, organizer, tiers
+from shiftbook.operators import features, filters
+from shiftbook.operators import organizer as organizer_ops
+from shiftbook.operators import tiers as tier_ops
 from shiftbook.plans import activity, book, clusters, models, quality, reports, sketches
 from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, SNAPSHOT_AS_OF, Rules
 from shiftbook.schemas import ASSIGNMENTS, PARTICIPANTS, SHEET_ROWS, STATUS_COLUMNS
@@ -127,26 +129,26 @@ def recent_completions(spark: SparkSession, tables_dir: str, as_of: datetime = S
 
 def activity_tier(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return tiers.activity_tier(_p(spark, tables_dir), _a(spark, tables_dir), as_of, rules)
+    return tier_ops.activity_tier(_p(spark, tables_dir), _a(spark, tables_dir), as_of, rules)
 
 
 def activity_tier_documented(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,
                              rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return tiers.activity_tier_documented(_p(spark, tables_dir), as_of, rules)
+    return tier_ops.activity_tier_documented(_p(spark, tables_dir), as_of, rules)
 
 
 def proper_organizer(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return organizer.proper_organizer(_p(spark, tables_dir), _a(spark, tables_dir), _o(spark, tables_dir), rules)
+    return organizer_ops.proper_organizer(_p(spark, tables_dir), _a(spark, tables_dir), _o(spark, tables_dir), rules)
 
 
 def tier_history(spark: SparkSession, tables_dir: str, start: date = date(2026, 9, 2),
                  end: date = date(2026, 10, 1), rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return tiers.tier_history(_p(spark, tables_dir), start, end, rules)
+    return tier_ops.tier_history(_p(spark, tables_dir), start, end, rules)
 
 
 def tier_transitions(spark: SparkSession, tables_dir: str, from_day: date = date(2026, 9, 1),
                      to_day: date = date(2026, 10, 1), rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return tiers.tier_transitions(spark, _p(spark, tables_dir), from_day, to_day, rules)
+    return tier_ops.tier_transitions(spark, _p(spark, tables_dir), from_day, to_day, rules)
 
 
 # --- the book ------------------------------------------------------------------
@@ -240,12 +242,14 @@ def volunteer_roster(spark: SparkSession, tables_dir: str, as_of: datetime = SNA
                                     as_of, base_url, rules)
 
 
-def filter_roster(spark: SparkSession, tables_dir: str, tiers_: list[str] | None = None,
-                  scheduled: str | None = "False", organizer_: str | None = None,
+def filter_roster(spark: SparkSession, tables_dir: str, tiers: list[str] | None = None,
+                  scheduled: str | None = "False", organizer: str | None = None,
                   as_of: datetime = SNAPSHOT_AS_OF, base_url: str = CONTACT_URL_PREFIX,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Roster narrowed by tiers (default all), scheduled state (default not
+    scheduled) and organizer (default any)."""
     return reports.filter_roster(volunteer_roster(spark, tables_dir, as_of, base_url, rules),
-                                 tiers_, scheduled, organizer_, rules)
+                                 tiers, scheduled, organizer, rules)
 
 
 def call_list(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,

@@ -58,3 +58,9 @@ def recent_completed_shifts(p: DataFrame, as_of: datetime, days: int,
 def with_name_parts(p: DataFrame) -> DataFrame:
     """Adds ``last_name`` and ``first_name`` split at the first comma, untrimmed."""
     return p.withColumns({"last_name": C.split_last_name(), "first_name": C.split_first_name()})
+
+
+def project_signups(p: DataFrame, cols: list[str], **computed) -> DataFrame:
+    """Selected columns plus named computed columns, e.g.
+    ``project_signups(p, ["vanid", "date"], last_name=split_last_name())``."""
+    return p.select(*cols).withColumns(computed) if computed else p.select(*cols)

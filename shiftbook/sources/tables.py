@@ -62,3 +62,8 @@ def load_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of the daily sheet exports, all cells as text."""
     return load_table(spark, tables_dir, SHEET_ROWS)
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table registered in the session's catalog, by (optionally schema-qualified) name."""
+    return spark.table(name)
