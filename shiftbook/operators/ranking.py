@@ -40,7 +40,9 @@ def numbered(df: DataFrame, partition_by: list[str], order: list[Column], col: s
               .withColumn("_mid", F.monotonically_increasing_id()))
     pieces = placed.groupBy(*partition_by, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spec = Window.partitionBy(*partition_by) if partition_by else Window
+    # ``pieces`` has at most one row per (group, partition): a bounded table.
+    before = spec.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(*[F.col(c).alias(f"_g_{c}") for c in partition_by],
                             F.col("_pid").alias("_g_pid"), "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -53,11 +55,16 @@ def numbered(df: DataFrame, partition_by: list[str], order: list[Column], col: s
     return joined.select(*df.columns, number.alias(col))
 
 
-def competition_rank(df: DataFrame, by: list[str], col: str, descending: bool = True) -> DataFrame:
+def competition_rank(df: DataFrame, by: list[str], col: str, descending: bool = True,
+                     tie_break: list[str] | None = None) -> DataFrame:
     """Rank by the non-NULL columns ``by``: one plus the number of rows ahead,
-    so ties share a rank and the next rank skips."""
-    values = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    so ties share a rank and the next rank skips.
+
+    Rows are numbered in (``by``, ``tie_break``) order with ``numbered`` (no
+    single task sorts the frame); a tie's rank is its smallest number, found by
+    a map-side combined ``min`` per distinct ``by`` value."""
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in by]
-    ahead = F.sum("_n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    ranks = values.select(*by, (F.coalesce(ahead, F.lit(0)) + 1).cast("int").alias(col))
-    return df.join(ranks, by, "left")
+    order += [F.col(c).asc_nulls_last() for c in (tie_break or [c for c in df.columns if c not in by])]
+    with_number = numbered(df, [], order, "_num")
+    ranks = with_number.groupBy(*by).agg(F.min("_num").cast("int").alias(col))
+    return with_number.join(ranks, by, "inner").drop("_num")

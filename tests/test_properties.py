@@ -138,3 +138,15 @@ def test_scan_prunes_columns(spark, small_dir):
     assert "ReadSchema: struct<vanid:bigint,event:string,name:string,status:string,role:string>" in plan \
         or "struct<vanid:bigint,event:string,name:string,status:string,role:string>" in plan
 
+
+
+def test_competition_rank_matches_sql_rank(spark):
+    import random
+    from pyspark.sql import Window
+    from shiftbook.operators.ranking import competition_rank
+    rng = random.Random(3)
+    rows = [(f"org{i}", rng.randint(0, 4), rng.randint(0, 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "o string, a bigint, b bigint")
+    got = competition_rank(df, ["a", "b"], "r")
+    want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("a").desc(), F.col("b").desc())))
+    assert rows_of(got.select("o", "a", "b", "r").collect()) == rows_of(want.collect())
