@@ -282,6 +282,14 @@ def region_tier_counts(spark: SparkSession, tables_dir: str, as_of: datetime = S
     return reports.region_tier_counts(_p(spark, tables_dir), _a(spark, tables_dir), as_of, rules)
 
 
+def daily_status_changes(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,
+                         previous: datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """People whose tier or scheduled flag changed since the previous day's run."""
+    from datetime import timedelta
+    previous = previous or (as_of - timedelta(days=1))
+    return reports.daily_status_changes(_p(spark, tables_dir), _a(spark, tables_dir), as_of, previous, rules)
+
+
 def active_volunteers_daily(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     return activity.active_volunteers_daily(spark, _p(spark, tables_dir), as_of, rules)

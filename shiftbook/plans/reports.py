@@ -156,3 +156,18 @@ def person_engagement_profile(p: DataFrame, a: DataFrame, overrides: DataFrame,
                     "signups", "cnt_comp_tot", "cnt_flake", "flake_rate", "comp_14", "comp_30",
                     "first_completion", "last_completion", "curr_status",
                     C.contact_link(base_url).alias("myc_url")))
+
+
+def daily_status_changes(p: DataFrame, a: DataFrame, as_of: datetime, previous: datetime,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Engaged people whose activity tier or scheduled flag differs between two
+    runs of the book (``previous`` and ``as_of``), so organizers see who moved
+    since the last refresh.  Flags of people without a standing shift are NULL."""
+    def state(at, suffix):
+        return (activity_tier(p, a, at, rules).withColumnRenamed("curr_status", f"tier_{suffix}")
+                .join(scheduled_flag(p, at, rules).withColumnRenamed("sched_bool", f"sched_{suffix}"),
+                      "vanid", "left"))
+    both = state(previous, "before").join(state(as_of, "now"), "vanid", "full")
+    changed = (~F.col("tier_before").eqNullSafe(F.col("tier_now"))
+               | ~F.col("sched_before").eqNullSafe(F.col("sched_now")))
+    return both.where(changed).select("vanid", "tier_before", "tier_now", "sched_before", "sched_now")

@@ -150,3 +150,49 @@ def test_competition_rank_matches_sql_rank(spark):
     got = competition_rank(df, ["a", "b"], "r")
     want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("a").desc(), F.col("b").desc())))
     assert rows_of(got.select("o", "a", "b", "r").collect()) == rows_of(want.collect())
+
+
+def test_daily_status_changes_against_brute_force(spark, odd_dir):
+    from datetime import timedelta
+    rows = jobs._p(spark, odd_dir).collect()
+    assignments = {}
+    for r in jobs._a(spark, odd_dir).collect():
+        assignments[r.vanid] = assignments.get(r.vanid, 0) + 1
+
+    def eligible(r):
+        if r.event is None or r.role is None:
+            return False
+        low = r.event.lower()
+        cancelled = len(low) >= 10 and low[1:10] == "cancelled"
+        return not cancelled and "1:1" not in low and r.role != "Textbanker"
+
+    def state(at):
+        today = at.date()
+        tiers, flags = {}, {}
+        people = {r.vanid for r in rows if r.vanid is not None and eligible(r)}
+        for v in people:
+            comp = [r.date for r in rows if r.vanid == v and eligible(r) and r.status == "Completed" and r.date]
+            k = assignments.get(v, 1)
+            c14 = k * sum(1 for d in comp if today - timedelta(days=13) <= d <= today)
+            c30 = k * sum(1 for d in comp if today - timedelta(days=29) <= d <= today)
+            tiers[v] = ("super_active" if c14 >= 2 else "drop_off" if c14 == 0
+                        else "active" if c30 >= 2 else "almost_active")
+        live = {}
+        for r in rows:
+            if r.vanid is None or r.status in (None, "Cancelled", "Declined") or r.role in (None, "Textbanker"):
+                continue
+            live.setdefault(r.vanid, []).append(r.date)
+        for v, days in live.items():
+            last = None if any(d is None for d in days) else max(days)
+            flags[v] = "True" if last is not None and datetime(last.year, last.month, last.day) > at else "False"
+        return tiers, flags
+
+    now, before = AS_OF, AS_OF - timedelta(days=1)
+    t1, f1 = state(before)
+    t2, f2 = state(now)
+    want = set()
+    for v in set(t1) | set(t2):
+        if t1.get(v) != t2.get(v) or f1.get(v) != f2.get(v):
+            want.add((v, t1.get(v), t2.get(v), f1.get(v), f2.get(v)))
+    got = {tuple(r) for r in jobs.daily_status_changes(spark, odd_dir).collect()}
+    assert got == want
