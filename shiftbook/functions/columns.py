@@ -86,10 +86,11 @@ def standing(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def as_timestamp(as_of: datetime | str) -> Column:
-    """The run's clock as a timestamp without zone."""
+    """The run's clock as a timestamp without zone (independent of the session
+    time zone: the literal is built from text)."""
     if isinstance(as_of, str):
         as_of = datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_date(value: date | datetime | str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
 from shiftbook.operators.skew import hot_keys, salted_join
+from shiftbook.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 1_000
 
@@ -34,6 +35,7 @@ def connected_people(links: DataFrame, rows_per_split: int = 2_000_000) -> DataF
 
     The links are joined to the per-person and per-number labels with the
     high-degree ids and numbers salted (degrees are counted once)."""
+    ensure_checkpoint_dir(links.sparkSession)
     links = links.checkpoint()
     hot_people = hot_keys(links.groupBy("vanid").agg(F.count(F.lit(1)).alias("d")), ["vanid"], "d",
                           rows_per_split).checkpoint()
