@@ -56,8 +56,10 @@ def _history_columns(comp, flake, rows) -> dict:
     comp = F.coalesce(comp, F.lit(0)).cast("double")
     flake = F.coalesce(flake, F.lit(0)).cast("double")
     rows = F.coalesce(rows, F.lit(0)).cast("double")
+    # The flake rate is shrunk toward a typical rate, so a short history does not
+    # read as certainty.
     return {"prior_comp": F.log1p(comp), "prior_flake": F.log1p(flake),
-            "prior_flake_rate": (flake + 1) / (comp + flake + 2), "prior_log_rows": F.log1p(rows)}
+            "prior_flake_rate": (flake + 3.4) / (comp + flake + 10), "prior_log_rows": F.log1p(rows)}
 
 
 def _fit(train: DataFrame, features: list[str], label: str):

@@ -36,10 +36,10 @@ def test_salted_join_equals_plain_join(spark):
 def test_book_is_independent_of_split_size_and_partitioning(spark, odd_dir):
     p = jobs._p(spark, odd_dir)
     a, o = jobs._a(spark, odd_dir), jobs._o(spark, odd_dir)
-    reference = rows_of(book.engagement_book(p, a, o, AS_OF).collect())
+    expected = rows_of(book.engagement_book(p, a, o, AS_OF).collect())
     shuffled = p.repartition(13, F.rand(3))
     salted = book.engagement_book(shuffled, a, o, AS_OF, rows_per_split=7)
-    assert rows_of(salted.collect()) == reference
+    assert rows_of(salted.collect()) == expected
 
 
 def test_book_row_count_with_unique_assignments(spark, odd_dir):
