@@ -10,17 +10,20 @@ write tables put them in a fresh folder under the session's work root unless
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shiftbook.operators import features, filters
+from shiftbook.functions import columns as C
+
+from shiftbook.operators import features, filters, sorting
 from shiftbook.operators import organizer as organizer_ops
 from shiftbook.operators import tiers as tier_ops
 from shiftbook.plans import activity, book, clusters, models, quality, reports, sketches
 from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, SNAPSHOT_AS_OF, Rules
-from shiftbook.schemas import ASSIGNMENTS, PARTICIPANTS, SHEET_ROWS, STATUS_COLUMNS
+from shiftbook.schemas import ASSIGNMENTS, BOOK_COLUMNS, PARTICIPANTS, STATUS_COLUMNS
 from shiftbook.session import join_path, new_run_dir
 from shiftbook.sources import loads, snapshots
 from shiftbook.sources import tables as T
@@ -181,7 +184,7 @@ def _write_book(spark, tables_dir, as_of, base_url, rules, out_root, name):
     b = book.engagement_book(_p(spark, tables_dir), _a(spark, tables_dir), _o(spark, tables_dir),
                              as_of, base_url, rules)
     root = _out(spark, out_root, name)
-    path = snapshots.replace_table(book.sort_by_shift_day(b), join_path(root, "engagement_book"))
+    path = snapshots.replace_table(sorting.sort_by_shift_day(b), join_path(root, "engagement_book"))
     return root, path
 
 
@@ -191,7 +194,6 @@ def contact_links(spark: SparkSession, tables_dir: str, base_url: str = CONTACT_
     """Writes the linked engagement book sorted by shift day and returns each
     signed-up person's token and link."""
     _write_book(spark, tables_dir, as_of, base_url, rules, out_root, "contact_links")
-    from shiftbook.functions import columns as C
     ids = _p(spark, tables_dir).where(F.col("vanid").isNotNull()).select("vanid").distinct()
     return ids.select("vanid", C.contact_token().alias("token"), C.contact_link(base_url).alias("myc_url"))
 
@@ -203,7 +205,7 @@ def daily_engagement_refresh(spark: SparkSession, tables_dir: str, as_of: dateti
     export it as CSV; returns the book as written."""
     root, path = _write_book(spark, tables_dir, as_of, base_url, rules, out_root, "daily_engagement_refresh")
     written = spark.read.parquet(path)
-    snapshots.export_csv(book.sort_by_shift_day(written), join_path(root, "export"))
+    snapshots.export_csv(sorting.sort_by_shift_day(written), join_path(root, "export"))
     return written
 
 
@@ -215,14 +217,12 @@ def export_engagement_table(spark: SparkSession, tables_dir: str, as_of: datetim
     b = book.engagement_book(_p(spark, tables_dir), _a(spark, tables_dir), _o(spark, tables_dir),
                              as_of, base_url, rules)
     root = join_path(_out(spark, out_root, "export_engagement_table"), "export")
-    path = snapshots.export_csv(book.sort_by_shift_day(b), root)
+    path = snapshots.export_csv(sorting.sort_by_shift_day(b), root)
     return book_from_csv(spark, path)
 
 
 def book_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported book back with its types."""
-    from pyspark.sql.types import StructType
-    from shiftbook.schemas import BOOK_COLUMNS
     types = {"vanid": "bigint", "date": "date", "signup_date": "date", "today14": "date", "today30": "date",
              "cnt_comp_tot": "bigint", "cnt_flake": "bigint", "cnt_comp_14": "bigint", "cnt_comp_30": "bigint"}
     schema = StructType.fromDDL(", ".join(f"{c} {types.get(c, 'string')}" for c in BOOK_COLUMNS))
@@ -285,7 +285,6 @@ def region_tier_counts(spark: SparkSession, tables_dir: str, as_of: datetime = S
 def daily_status_changes(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,
                          previous: datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """People whose tier or scheduled flag changed since the previous day's run."""
-    from datetime import timedelta
     previous = previous or (as_of - timedelta(days=1))
     return reports.daily_status_changes(_p(spark, tables_dir), _a(spark, tables_dir), as_of, previous, rules)
 

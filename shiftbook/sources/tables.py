@@ -30,38 +30,47 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export with a header and an enforced schema.  Cells keep their
-    surrounding blanks and an empty cell reads as NULL."""
+    """Read a CSV export with a header and an enforced schema (days as
+    yyyy-MM-dd).  Cells keep their surrounding blanks, an unquoted empty cell
+    reads as NULL, and a row that does not fit the schema fails the read."""
     return (spark.read.schema(schema)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("dateFormat", "yyyy-MM-dd")
             .csv(path))
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(tables_dir, name), schemas.TABLE_SCHEMAS[name])
+def load_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Input table ``name`` from ``tables_dir``: ``<name>.parquet``, or with
+    ``fmt="csv"`` a CSV export ``<name>.csv`` (file or folder) with a header."""
+    schema = schemas.TABLE_SCHEMAS[name]
+    if fmt == "csv":
+        return read_csv(spark, join_path(tables_dir, f"{name}.csv"), schema)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported input format {fmt!r}")
+    return read_parquet(spark, table_path(tables_dir, name), schema)
 
 
-def load_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_participants(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The sign-up list: one row per shift sign-up, past or future."""
-    return load_table(spark, tables_dir, PARTICIPANTS)
+    return load_table(spark, tables_dir, PARTICIPANTS, fmt)
 
 
-def load_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_assignments(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Person to turf organizer (and region)."""
-    return load_table(spark, tables_dir, ASSIGNMENTS)
+    return load_table(spark, tables_dir, ASSIGNMENTS, fmt)
 
 
-def load_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_overrides(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """(organizer, last_recruit) pairs where the recruiter beats the turf organizer."""
-    return load_table(spark, tables_dir, OVERRIDES)
+    return load_table(spark, tables_dir, OVERRIDES, fmt)
 
 
-def load_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_sheet_rows(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Raw rows of the daily sheet exports, all cells as text."""
-    return load_table(spark, tables_dir, SHEET_ROWS)
+    return load_table(spark, tables_dir, SHEET_ROWS, fmt)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -50,3 +50,14 @@ def test_sheet_cell_parsers(spark):
     assert [tuple(r) for r in got] == [
         ("2026-01-05", "09:05", True, 123), (None, "12:00", False, None), (None, "00:30", False, None),
         ("2026-10-01", "18:30", True, 77), (None, "07:00", False, None), ("2024-02-29", None, True, 5)]
+
+
+def test_csv_inputs_read_like_parquet(spark, odd_dir, scratch):
+    from shiftbook.sources import tables as T
+    for name in (T.PARTICIPANTS, T.ASSIGNMENTS, T.OVERRIDES):
+        df = T.load_table(spark, odd_dir, name)
+        (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""')
+         .csv(os.path.join(scratch, f"{name}.csv")))
+        back = T.load_table(spark, scratch, name, fmt="csv")
+        assert rows_of(back.collect()) == rows_of(df.collect())
