@@ -114,8 +114,9 @@ def recent_completions(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RUL
 def person_day_stats(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per (vanid, date) holding every count the book needs.
 
-    A single map-side combined aggregation over all sign-ups; the book's
-    person-level and rolling values are derived from this much smaller table."""
+    A single map-side combined hash aggregation over all sign-ups (only
+    fixed-width counts, so no sort is needed); the book's person-level and
+    rolling values are derived from this much smaller table."""
     t = C.today(as_of)
     named = F.col("name").isNotNull()
     comp = C.truthy(C.completed(rules))
@@ -128,7 +129,6 @@ def person_day_stats(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
         F.count_if(flk).alias("n_flake"),
         F.count_if(flk & named).alias("n_flake_named"),
         F.count_if(C.truthy(C.live(rules))).alias("n_live"),
-        F.max(F.when(C.truthy(C.recruited(rules)), C.latest_key(F.col("recruited_by")))).alias("recruit_key"),
     ).withColumns({
         "n_comp_14": F.when(C.truthy(C.trailing_window(F.col("date"), t, rules.short_window_days)),
                             F.col("n_comp")).otherwise(0),
@@ -141,7 +141,8 @@ def person_day_features(day_stats: DataFrame, as_of: datetime, rules: Rules = DE
     """Per (vanid, date) with the person's lifetime values and the day's rolling counts.
 
     All windows share ``partitionBy('vanid')``, so the per-person-day table is
-    shuffled once.  NULL ids are dropped: they never match a person."""
+    shuffled once.  NULL ids are dropped: they never match a person.  The
+    latest recruiter is not included (see ``latest_field_recruiter``)."""
     person = Window.partitionBy("vanid")
     has_comp = F.col("n_comp") > 0
     live_days = F.when(F.col("n_live") > 0, F.col("date"))
@@ -154,7 +155,6 @@ def person_day_features(day_stats: DataFrame, as_of: datetime, rules: Rules = DE
     return (day_stats.where(F.col("vanid").isNotNull())
             .select(
                 "vanid", "date", "n_base", "n_rows",
-                F.max("recruit_key").over(person)["v"].alias("last_recruit"),
                 F.when(has_live, sched_flag(last_shift, as_of)).alias("sched_bool"),
                 F.when(comp_total > 0, F.sum("n_comp_named").over(person)).alias("cnt_comp_tot"),
                 F.when(flake_total_ > 0, F.sum("n_flake_named").over(person)).alias("cnt_flake"),
