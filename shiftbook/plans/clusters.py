@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
-from shiftbook.operators.skew import hot_keys, salted_join
+from shiftbook.operators.skew import hot_keys, salted_join, skew_safe_join
 from shiftbook.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 1_000
@@ -62,5 +62,6 @@ def duplicate_person_clusters(p: DataFrame) -> DataFrame:
     """Ids in components of two or more, with the component's smallest id and size."""
     labels = connected_people(phone_links(p))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
+    # One component can hold most ids: its label is a hot key.
+    return (skew_safe_join(labels, sizes, ["label"], "inner").where(F.col("cluster_size") >= 2)
             .select("vanid", F.col("label").alias("cluster_id"), "cluster_size"))
