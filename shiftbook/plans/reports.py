@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
-from shiftbook.operators.features import completed_total, flake_total, scheduled_flag
-from shiftbook.operators.organizer import proper_organizer
+from shiftbook.operators.features import completed_total, flake_total, sched_flag, scheduled_flag
+from shiftbook.operators.organizer import proper_organizer, resolve_proper_organizer
 from shiftbook.operators.ranking import competition_rank, numbered
 from shiftbook.operators.tiers import activity_tier
 from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, Rules
@@ -28,17 +28,51 @@ def latest_contact(p: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                     F.col("_c.cell_phone").alias("cell_phone")))
 
 
+def person_summary(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per engaged person (non-NULL id with an eligible sign-up) with the
+    raw 14/30-day completion counts, scheduled flag, latest field recruiter and
+    latest contact details, from a single aggregation over the sign-ups."""
+    t = C.today(as_of)
+    elig = C.truthy(C.eligible(rules))
+    comp = C.truthy(C.completed(rules))
+    live = C.truthy(C.live(rules))
+    in_short = C.truthy(C.trailing_window(F.col("date"), t, rules.short_window_days))
+    in_long = C.truthy(C.trailing_window(F.col("date"), t, rules.long_window_days))
+    per = (p.where(F.col("vanid").isNotNull()).groupBy("vanid").agg(
+        F.count_if(elig).alias("_eligible"),
+        F.count_if(comp & in_short).alias("c14"),
+        F.count_if(comp & in_long).alias("c30"),
+        F.count_if(live).alias("_live"),
+        F.count_if(live & F.col("date").isNull()).alias("_live_undated"),
+        F.max(F.when(live, F.col("date"))).alias("_live_max"),
+        F.max(F.when(C.truthy(C.recruited(rules)), C.latest_key(F.col("recruited_by")))).alias("_recruit"),
+        F.max(F.when(elig, F.struct("date", "name", "phone", "cell_phone"))).alias("_contact")))
+    last_shift = F.when(F.col("_live_undated") == 0, F.col("_live_max"))
+    return per.where(F.col("_eligible") > 0).select(
+        "vanid", "c14", "c30",
+        F.when(F.col("_live") > 0, sched_flag(last_shift, as_of)).alias("sched_bool"),
+        F.col("_recruit.v").alias("last_recruit"),
+        F.col("_contact.name").alias("name"), F.col("_contact.phone").alias("phone"),
+        F.col("_contact.cell_phone").alias("cell_phone"))
+
+
 def volunteer_roster(p: DataFrame, a: DataFrame, overrides: DataFrame, as_of: datetime,
                      base_url: str = CONTACT_URL_PREFIX, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One line per volunteer and responsible organizer with tier, scheduled flag,
-    latest contact details and link."""
-    pairs = proper_organizer(p, a, overrides, rules).select("vanid", "proper_organizer").distinct()
-    return (pairs
-            .join(activity_tier(p, a, as_of, rules), "vanid", "left")
-            .join(scheduled_flag(p, as_of, rules), "vanid", "left")
-            .join(latest_contact(p, rules), "vanid", "left")
-            .withColumn("myc_url", C.contact_link(base_url))
-            .select(*ROSTER_COLUMNS))
+    latest contact details and link.
+
+    The sign-ups are read once (``person_summary``); assignments give each
+    person's distinct turf organizers and, in compat mode, the multiplier of
+    the tier counts."""
+    a = a.where(F.col("vanid").isNotNull())
+    orgs = a.select("vanid", "organizer").distinct()
+    k = a.groupBy("vanid").agg(F.count(F.lit(1)).alias("k"))
+    mult = F.lit(1) if rules.is_documented else F.coalesce(F.col("k"), F.lit(1))
+    people = (person_summary(p, as_of, rules).join(k, "vanid", "left")
+              .withColumn("curr_status", C.tier(F.col("c14") * mult, F.col("c30") * mult, rules)))
+    with_orgs = resolve_proper_organizer(people.join(orgs, "vanid", "left"), overrides, rules)
+    return (with_orgs.withColumn("myc_url", C.contact_link(base_url))
+            .select(*ROSTER_COLUMNS).dropDuplicates(["vanid", "proper_organizer"]))
 
 
 def filter_roster(roster: DataFrame, tiers: list[str] | None = None, scheduled: str | None = "False",
