@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shiftbook.rules import DEFAULT_RULES, Rules
 
-# Java regular expression for white space at either end of a cell, Unicode aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters stripped from the ends of a cell: every character Python's
+# str.isspace() accepts (ASCII and Unicode spaces, line and paragraph breaks).
+_WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def truthy(cond: Column) -> Column:
@@ -141,7 +142,7 @@ def week_start(day: Column) -> Column:
 
 def strip_edges(text: Column) -> Column:
     """Remove white space (Unicode aware) at both ends."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.trim(text, F.lit(_WHITESPACE))
 
 
 def blank_to_null(text: Column) -> Column:
