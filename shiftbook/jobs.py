@@ -205,7 +205,7 @@ def daily_engagement_refresh(spark: SparkSession, tables_dir: str, as_of: dateti
     export it as CSV; returns the book as written."""
     root, path = _write_book(spark, tables_dir, as_of, base_url, rules, out_root, "daily_engagement_refresh")
     written = spark.read.parquet(path)
-    snapshots.export_csv(sorting.sort_by_shift_day(written), join_path(root, "export"))
+    book.export_book(written, join_path(root, "export"))
     return written
 
 
@@ -217,7 +217,7 @@ def export_engagement_table(spark: SparkSession, tables_dir: str, as_of: datetim
     b = book.engagement_book(_p(spark, tables_dir), _a(spark, tables_dir), _o(spark, tables_dir),
                              as_of, base_url, rules)
     root = join_path(_out(spark, out_root, "export_engagement_table"), "export")
-    path = snapshots.export_csv(sorting.sort_by_shift_day(b), root)
+    path = book.export_book(b, root)
     return book_from_csv(spark, path)
 
 

@@ -64,3 +64,20 @@ def project_signups(p: DataFrame, cols: list[str], **computed) -> DataFrame:
     """Selected columns plus named computed columns, e.g.
     ``project_signups(p, ["vanid", "date"], last_name=split_last_name())``."""
     return p.select(*cols).withColumns(computed) if computed else p.select(*cols)
+
+
+def with_date_anchors(df: DataFrame, as_of: datetime) -> DataFrame:
+    """Adds ``today14`` and ``today30``: the run's day minus 14 and 30 days.
+    They are shown in the book; the trailing windows themselves start 13 and 29
+    days back."""
+    t = C.today(as_of)
+    return df.withColumns({"today14": F.date_sub(t, 14), "today30": F.date_sub(t, 30)})
+
+
+def with_timestamp_anchors(df: DataFrame, as_of: datetime) -> DataFrame:
+    """Adds ``today`` (the run's clock) and ``today14``/``today30``, exactly 14 and
+    30 days earlier, keeping the time of day."""
+    now = C.as_timestamp(as_of)
+    return df.withColumns({"today": now,
+                           "today14": now - F.make_dt_interval(F.lit(14)),
+                           "today30": now - F.make_dt_interval(F.lit(30))})
