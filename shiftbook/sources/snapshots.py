@@ -19,9 +19,10 @@ from shiftbook.session import join_path
 _VERSION_PREFIX = "v="
 
 
-def _new_version() -> str:
+def _new_version(tag: str | None = None) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    suffix = f"-{tag}" if tag else ""
+    return f"{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}{suffix}"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -51,11 +52,13 @@ def current_version_path(spark: SparkSession, root: str) -> str | None:
     return join_path(root, versions[-1]) if versions else None
 
 
-def replace_table(df: DataFrame, root: str, fmt: str = "parquet", **options) -> str:
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet", tag: str | None = None, **options) -> str:
     """Write ``df`` as the new current version of the table at ``root``.
 
-    Returns the version folder.  Nothing under ``root`` is removed."""
-    path = join_path(root, _new_version())
+    ``tag`` is appended to the version folder's name (for a small piece of
+    metadata readers need before reading).  Returns the version folder.
+    Nothing under ``root`` is removed."""
+    path = join_path(root, _new_version(tag))
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)

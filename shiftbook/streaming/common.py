@@ -7,6 +7,12 @@ them to an update log under ``<state_dir>/updates/batch_id=<n>/attempt=<id>``.
 A replayed batch after a restart writes a new attempt with the same content;
 readers take, per key, the row of the highest batch, so replays change
 nothing.  Progress and aggregation state live in ``<state_dir>/checkpoint``.
+
+So that readers do not rescan every batch ever written, ``compact_log``
+periodically writes the current value per key as a new version of
+``<state_dir>/compacted`` tagged with the last batch it covers; readers then
+read that version plus only the later batch folders (partition pruning on
+``batch_id``).  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook.session import join_path
+from shiftbook.sources import snapshots
 
 BATCH = "batch_id"
 
@@ -54,10 +61,51 @@ def run_update_stream(aggregated: DataFrame, state_dir: str, available_now: bool
     return writer.start()
 
 
+COMPACT_EVERY = 50
+
+
+def _log_batches(spark: SparkSession, state_dir: str) -> list[int]:
+    fs, root = snapshots._hadoop_fs(spark, join_path(state_dir, "updates"))
+    if not fs.exists(root):
+        return []
+    prefix = f"{BATCH}="
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def _compacted(spark: SparkSession, state_dir: str) -> tuple[str | None, int]:
+    """Newest compacted version and the last batch it covers (-1 if none)."""
+    path = snapshots.current_version_path(spark, join_path(state_dir, "compacted"))
+    if path is None:
+        return None, -1
+    return path, int(path.rsplit("-upto", 1)[1])
+
+
+def _latest_rows(spark: SparkSession, state_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Per key the newest row, ``batch_id`` kept."""
+    base_path, upto = _compacted(spark, state_dir)
+    log = (spark.read.schema(StructType(list(schema.fields))).option("basePath", join_path(state_dir, "updates"))
+           .parquet(join_path(state_dir, "updates"))
+           .where(F.col(BATCH) > upto).drop("attempt"))
+    if base_path is not None:
+        log = spark.read.schema(StructType(list(schema.fields))).parquet(base_path).unionByName(log)
+    newest = F.row_number().over(Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH).desc()))
+    return log.withColumn("_r", newest).where(F.col("_r") == 1).drop("_r")
+
+
+def compact_log(spark: SparkSession, state_dir: str, schema: StructType, keys: list[str],
+                every: int = COMPACT_EVERY) -> str | None:
+    """Write a new compacted version when ``every`` or more batches arrived
+    since the last one; returns its folder, or None when not yet due."""
+    batches = _log_batches(spark, state_dir)
+    _, upto = _compacted(spark, state_dir)
+    newer = [b for b in batches if b > upto]
+    if len(newer) < every:
+        return None
+    return snapshots.replace_table(_latest_rows(spark, state_dir, schema, keys), join_path(state_dir, "compacted"),
+                                   tag=f"upto{max(newer)}")
+
+
 def latest_from_log(spark: SparkSession, state_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
     """Current value per key: the row of the highest batch in the update log."""
-    log_schema = StructType(list(schema.fields))
-    log = (spark.read.schema(log_schema).option("basePath", join_path(state_dir, "updates"))
-           .parquet(join_path(state_dir, "updates")))
-    newest = F.row_number().over(Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH).desc()))
-    return log.withColumn("_r", newest).where(F.col("_r") == 1).drop("_r", BATCH, "attempt")
+    return _latest_rows(spark, state_dir, schema, keys).drop(BATCH)

@@ -12,7 +12,7 @@ from shiftbook.rules import DEFAULT_RULES, Rules
 from shiftbook.schemas import PARTICIPANT_COLUMNS, PARTICIPANTS, SHEET_ROWS
 from shiftbook.session import join_path
 from shiftbook.sources import sheets, snapshots
-from shiftbook.streaming.common import BATCH, latest_from_log, read_stream, run_update_stream
+from shiftbook.streaming.common import BATCH, COMPACT_EVERY, compact_log, latest_from_log, read_stream, run_update_stream
 
 COUNTERS_SCHEMA = StructType([
     StructField("vanid", LongType()), StructField("signups", LongType()),
@@ -36,10 +36,12 @@ def person_counters(signups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def stream_person_counters(spark: SparkSession, source_dir: str, state_dir: str, file_glob: str | None = None,
-                           rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None) -> DataFrame:
+                           rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process the sign-up files that have landed, keep the counters, return them."""
     stream = read_stream(spark, source_dir, PARTICIPANTS, file_glob, max_files_per_trigger)
     run_update_stream(person_counters(stream, rules), state_dir).awaitTermination()
+    compact_log(spark, state_dir, COUNTERS_SCHEMA, ["vanid"], compact_every)
     return latest_from_log(spark, state_dir, COUNTERS_SCHEMA, ["vanid"])
 
 
@@ -51,10 +53,12 @@ def daily_completers(signups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def stream_daily_active(spark: SparkSession, source_dir: str, state_dir: str, file_glob: str | None = None,
-                        rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None) -> DataFrame:
+                        rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Distinct volunteers and completions per shift day over the landed sign-ups."""
     stream = read_stream(spark, source_dir, PARTICIPANTS, file_glob, max_files_per_trigger)
     run_update_stream(daily_completers(stream, rules), state_dir).awaitTermination()
+    compact_log(spark, state_dir, DAILY_SCHEMA, ["day", "vanid"], compact_every)
     per_person = latest_from_log(spark, state_dir, DAILY_SCHEMA, ["day", "vanid"])
     return per_person.groupBy("day").agg(F.count(F.lit(1)).alias("volunteers"),
                                          F.sum("completions").alias("completions"))
@@ -68,7 +72,8 @@ WINNER_SCHEMA = StructType([StructField("_key", StructType([PARTICIPANTS["vanid"
 
 
 def stream_sheet_exports(spark: SparkSession, signups: DataFrame, source_dir: str, state_dir: str,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply the landed sheet exports to ``signups`` as a restartable stream.
 
     Accepted rows keep, per shift key, the row of the latest export (ties by the
@@ -87,6 +92,7 @@ def stream_sheet_exports(spark: SparkSession, signups: DataFrame, source_dir: st
                   .trigger(availableNow=True).start())
     run_update_stream(winners, state_dir).awaitTermination()
     quarantine.awaitTermination()
+    compact_log(spark, state_dir, WINNER_SCHEMA, ["_key"], compact_every)
     latest = latest_from_log(spark, state_dir, WINNER_SCHEMA, ["_key"])
     merged = sheets.upsert_signups(signups, latest.select(*[F.col(f"_w.{c}").alias(c) for c in PARTICIPANT_COLUMNS]))
     path = snapshots.replace_table(merged, join_path(state_dir, "event_participants"))

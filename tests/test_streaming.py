@@ -31,9 +31,11 @@ def test_person_counters_survive_restarts_and_replays(spark, odd_dir, scratch):
     result = None
     for i, chunk in enumerate(chunks):
         _land(chunk, source, f"chunk{i}")
-        # each call is a fresh start of the query on the same state folder
-        result = streams.stream_person_counters(spark, source, state)
-    replay = streams.stream_person_counters(spark, source, state)
+        # each call is a fresh start of the query on the same state folder;
+        # the update log is compacted after every second batch
+        result = streams.stream_person_counters(spark, source, state, compact_every=2)
+    replay = streams.stream_person_counters(spark, source, state, compact_every=1)
+    assert os.path.isdir(os.path.join(state, "compacted"))
     want = rows_of(streams.person_counters(p).collect())
     assert rows_of(result.collect()) == want
     assert rows_of(replay.collect()) == want
