@@ -289,6 +289,19 @@ def daily_status_changes(spark: SparkSession, tables_dir: str, as_of: datetime =
     return reports.daily_status_changes(_p(spark, tables_dir), _a(spark, tables_dir), as_of, previous, rules)
 
 
+def recruiter_retention(spark: SparkSession, tables_dir: str, min_completions: int = 2,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per recruiter: people credited and how many completed at least two shifts."""
+    return reports.recruiter_retention(_p(spark, tables_dir), min_completions, rules)
+
+
+def organizer_workload(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF, days: int = 7,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per organizer: volunteers, first calls to make and upcoming confirmations."""
+    return reports.organizer_workload(_p(spark, tables_dir), volunteer_roster(spark, tables_dir, as_of, rules=rules),
+                                      as_of, days, rules)
+
+
 def active_volunteers_daily(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     return activity.active_volunteers_daily(spark, _p(spark, tables_dir), as_of, rules)

@@ -205,3 +205,36 @@ def daily_status_changes(p: DataFrame, a: DataFrame, as_of: datetime, previous:
     changed = (~F.col("tier_before").eqNullSafe(F.col("tier_now"))
                | ~F.col("sched_before").eqNullSafe(F.col("sched_now")))
     return both.where(changed).select("vanid", "tier_before", "tier_now", "sched_before", "sched_now")
+
+
+def recruiter_retention(p: DataFrame, min_completions: int = 2, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per recruiter: the distinct people credited to them on any sign-up, and
+    how many of those people completed at least ``min_completions`` eligible
+    shifts in all, to see which recruiters bring volunteers who stay."""
+    credited = (p.where(F.col("vanid").isNotNull() & F.col("recruited_by").isNotNull())
+                .select("recruited_by", "vanid").distinct())
+    completions = (p.where(F.col("vanid").isNotNull() & C.completed(rules))
+                   .groupBy("vanid").agg(F.count(F.lit(1)).alias("_done")))
+    kept = C.truthy(F.col("_done") >= min_completions)
+    return (credited.join(completions, "vanid", "left")
+            .groupBy("recruited_by")
+            .agg(F.count(F.lit(1)).alias("people"), F.count_if(kept).alias("retained"))
+            .withColumn("retention_rate", F.col("retained").cast("double") / F.col("people")))
+
+
+def organizer_workload(p: DataFrame, roster: DataFrame, as_of: datetime, days: int = 7,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per responsible organizer: volunteers, unscheduled volunteers in the top
+    two tiers (the first calls to make) and standing sign-ups of their
+    volunteers in the next ``days`` days (confirmation calls)."""
+    t = C.today(as_of)
+    upcoming = (p.where(F.col("vanid").isNotNull() & C.standing(rules)
+                        & (F.col("date") > t) & (F.col("date") <= F.date_add(t, days)))
+                .groupBy("vanid").agg(F.count(F.lit(1)).alias("_upcoming")))
+    top_two = C.truthy(F.col("curr_status").isin(*rules.tiers[:2]))
+    unscheduled = ~C.truthy(F.col("sched_bool") == "True")
+    return (roster.join(upcoming, "vanid", "left")
+            .groupBy("proper_organizer")
+            .agg(F.count(F.lit(1)).alias("volunteers"),
+                 F.count_if(top_two & unscheduled).alias("unscheduled_top_two"),
+                 F.coalesce(F.sum("_upcoming"), F.lit(0)).cast("long").alias("upcoming_shifts")))
