@@ -28,17 +28,28 @@ def latest_contact(p: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                     F.col("_c.cell_phone").alias("cell_phone")))
 
 
-def person_summary(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def person_summary(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES,
+                   lifetime: bool = False) -> DataFrame:
     """One row per engaged person (non-NULL id with an eligible sign-up) with the
     raw 14/30-day completion counts, scheduled flag, latest field recruiter and
-    latest contact details, from a single aggregation over the sign-ups."""
+    latest contact details, from a single aggregation over the sign-ups.  With
+    ``lifetime`` also sign-ups, lifetime completions and flakes (rows with a
+    name, NULL when none qualify) and first and last completion days."""
     t = C.today(as_of)
     elig = C.truthy(C.eligible(rules))
     comp = C.truthy(C.completed(rules))
     live = C.truthy(C.live(rules))
     in_short = C.truthy(C.trailing_window(F.col("date"), t, rules.short_window_days))
     in_long = C.truthy(C.trailing_window(F.col("date"), t, rules.long_window_days))
+    named = F.col("name").isNotNull()
+    flk = C.truthy(C.flaked(rules))
+    extra = [F.count(F.lit(1)).alias("signups"),
+             F.count_if(comp).alias("_comp"), F.count_if(comp & named).alias("_comp_named"),
+             F.count_if(flk).alias("_flake"), F.count_if(flk & named).alias("_flake_named"),
+             F.min(F.when(comp, F.col("date"))).alias("first_completion"),
+             F.max(F.when(comp, F.col("date"))).alias("last_completion")] if lifetime else []
     per = (p.where(F.col("vanid").isNotNull()).groupBy("vanid").agg(
+        *extra,
         F.count_if(elig).alias("_eligible"),
         F.count_if(comp & in_short).alias("c14"),
         F.count_if(comp & in_long).alias("c30"),
@@ -48,8 +59,12 @@ def person_summary(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES)
         F.max(F.when(C.truthy(C.recruited(rules)), C.latest_key(F.col("recruited_by")))).alias("_recruit"),
         F.max(F.when(elig, F.struct("date", "name", "phone", "cell_phone"))).alias("_contact")))
     last_shift = F.when(F.col("_live_undated") == 0, F.col("_live_max"))
+    lifetime_cols = ["signups",
+                     F.when(F.col("_comp") > 0, F.col("_comp_named")).alias("cnt_comp_tot"),
+                     F.when(F.col("_flake") > 0, F.col("_flake_named")).alias("cnt_flake"),
+                     "first_completion", "last_completion"] if lifetime else []
     return per.where(F.col("_eligible") > 0).select(
-        "vanid", "c14", "c30",
+        "vanid", "c14", "c30", *lifetime_cols,
         F.when(F.col("_live") > 0, sched_flag(last_shift, as_of)).alias("sched_bool"),
         F.col("_recruit.v").alias("last_recruit"),
         F.col("_contact.name").alias("name"), F.col("_contact.phone").alias("phone"),
@@ -158,38 +173,30 @@ def person_engagement_profile(p: DataFrame, a: DataFrame, overrides: DataFrame,
                               base_url: str = CONTACT_URL_PREFIX, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One dense row per engaged person with every engagement feature.
 
-    Organizers are listed sorted; the responsible organizer shown is the
-    smallest one when a person has several."""
-    t = C.today(as_of)
-    orgs = (proper_organizer(p, a, overrides, rules)
-            .groupBy("vanid").agg(
-                F.min("organizer").alias("organizer"),
-                F.first("last_recruit", ignorenulls=True).alias("last_recruit"),
-                F.min("proper_organizer").alias("proper_organizer"),
-                F.count_distinct("proper_organizer").alias("organizer_count")))
-    in_short = C.truthy(C.trailing_window(F.col("date"), t, rules.short_window_days))
-    in_long = C.truthy(C.trailing_window(F.col("date"), t, rules.long_window_days))
-    comp = C.truthy(C.completed(rules))
-    counts = (p.where(F.col("vanid").isNotNull())
-              .groupBy("vanid").agg(
-                  F.count(F.lit(1)).alias("signups"),
-                  F.count_if(comp & in_short).alias("comp_14"),
-                  F.count_if(comp & in_long).alias("comp_30"),
-                  F.min(F.when(comp, F.col("date"))).alias("first_completion"),
-                  F.max(F.when(comp, F.col("date"))).alias("last_completion")))
-    contact = latest_contact(p, rules)
-    return (orgs
-            .join(contact, "vanid", "left")
-            .join(counts, "vanid", "left")
-            .join(scheduled_flag(p, as_of, rules), "vanid", "left")
-            .join(activity_tier(p, a, as_of, rules), "vanid", "left")
-            .join(flake_rate(p, rules), "vanid", "left")
-            .select("vanid", "name", C.split_last_name().alias("last_name"),
-                    C.split_first_name().alias("first_name"), "phone", "cell_phone",
-                    "organizer", "last_recruit", "proper_organizer", "organizer_count", "sched_bool",
-                    "signups", "cnt_comp_tot", "cnt_flake", "flake_rate", "comp_14", "comp_30",
-                    "first_completion", "last_completion", "curr_status",
-                    C.contact_link(base_url).alias("myc_url")))
+    Built from one aggregation over the sign-ups (``person_summary`` with the
+    lifetime counts); the responsible organizer shown is the smallest one when
+    a person has several, and ``organizer_count`` says how many there are."""
+    a = a.where(F.col("vanid").isNotNull())
+    orgs = a.select("vanid", "organizer").distinct()
+    k = a.groupBy("vanid").agg(F.count(F.lit(1)).alias("k"))
+    mult = F.lit(1) if rules.is_documented else F.coalesce(F.col("k"), F.lit(1))
+    people = (person_summary(p, as_of, rules, lifetime=True).join(k, "vanid", "left")
+              .withColumn("curr_status", C.tier(F.col("c14") * mult, F.col("c30") * mult, rules)))
+    resolved = resolve_proper_organizer(people.join(orgs, "vanid", "left"), overrides, rules)
+    person_cols = ["vanid", "name", "phone", "cell_phone", "last_recruit", "sched_bool", "signups",
+                   "cnt_comp_tot", "cnt_flake", "c14", "c30", "first_completion", "last_completion", "curr_status"]
+    per = resolved.groupBy(*person_cols).agg(
+        F.min("organizer").alias("organizer"), F.min("proper_organizer").alias("proper_organizer"),
+        F.count_distinct("proper_organizer").alias("organizer_count"))
+    f = F.coalesce(F.col("cnt_flake"), F.lit(0))
+    c = F.coalesce(F.col("cnt_comp_tot"), F.lit(0))
+    return per.select(
+        "vanid", "name", C.split_last_name().alias("last_name"), C.split_first_name().alias("first_name"),
+        "phone", "cell_phone", "organizer", "last_recruit", "proper_organizer", "organizer_count", "sched_bool",
+        "signups", "cnt_comp_tot", "cnt_flake",
+        F.when(f + c > 0, f.cast("double") / (f + c)).alias("flake_rate"),
+        F.col("c14").alias("comp_14"), F.col("c30").alias("comp_30"),
+        "first_completion", "last_completion", "curr_status", C.contact_link(base_url).alias("myc_url"))
 
 
 def daily_status_changes(p: DataFrame, a: DataFrame, as_of: datetime, previous: datetime,

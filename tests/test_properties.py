@@ -196,3 +196,19 @@ def test_daily_status_changes_against_brute_force(spark, odd_dir):
             want.add((v, t1.get(v), t2.get(v), f1.get(v), f2.get(v)))
     got = {tuple(r) for r in jobs.daily_status_changes(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_profile_agrees_with_the_separate_jobs(spark, odd_dir):
+    prof = jobs.person_engagement_profile(spark, odd_dir)
+    assert prof.count() == prof.select("vanid").distinct().count() == jobs.activity_tier(spark, odd_dir).count()
+    fr = jobs.flake_rate(spark, odd_dir).toDF("vanid", "ct", "cf", "fr")
+    tier = jobs.activity_tier(spark, odd_dir).toDF("vanid", "t")
+    sched = jobs.scheduled_flag(spark, odd_dir).toDF("vanid", "s")
+    po = (jobs.proper_organizer(spark, odd_dir).groupBy("vanid")
+          .agg(F.min("proper_organizer").alias("po"), F.count_distinct("proper_organizer").alias("poc")))
+    j = prof.join(fr, "vanid", "left").join(tier, "vanid", "left").join(sched, "vanid", "left").join(po, "vanid", "left")
+    same = (F.col("cnt_comp_tot").eqNullSafe(F.col("ct")) & F.col("cnt_flake").eqNullSafe(F.col("cf"))
+            & F.col("flake_rate").eqNullSafe(F.col("fr")) & F.col("curr_status").eqNullSafe(F.col("t"))
+            & F.col("sched_bool").eqNullSafe(F.col("s")) & F.col("proper_organizer").eqNullSafe(F.col("po"))
+            & (F.col("organizer_count") == F.col("poc")))
+    assert j.where(~same).count() == 0
