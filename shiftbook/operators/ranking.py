@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftbook.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str) -> DataFrame:
     """The first ``k`` rows in ``order`` (which must be total), numbered 1..k."""
@@ -28,16 +30,21 @@ def numbered(df: DataFrame, partition_by: list[str], order: list[Column], col: s
     a whole group.  Rows are range-partitioned on (group, order), which splits a
     large group over many partitions, and sorted within each partition; a row's
     position inside its partition comes from ``monotonically_increasing_id``.
-    The offset of each (group, partition) is the number of the group's rows in
-    lower partitions, computed from a table of one count per (group,
-    partition), and added to the position."""
+    The placed rows are checkpointed, so every later read sees the same
+    placement.  The offset of each (group, partition) is the number of the
+    group's rows in lower partitions, computed from a table of one count per
+    (group, partition), and added to the position."""
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c) for c in partition_by] + list(order)
+    # Range bounds come from sampling, so the placement is materialized once:
+    # the counts and the rows below then read the very same partitions.
     placed = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint())
     pieces = placed.groupBy(*partition_by, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     spec = Window.partitionBy(*partition_by) if partition_by else Window

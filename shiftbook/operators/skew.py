@@ -42,8 +42,9 @@ def hot_keys(counts: DataFrame, keys: list[str], count_col: str,
     if max_splits is None:
         max_splits = _max_splits(counts.sparkSession)
     splits = F.least(F.ceil(F.col(count_col) / F.lit(rows_per_split)), F.lit(max_splits)).cast("int")
+    # A total order, so every evaluation picks the same keys.
     return (counts.where(F.col(count_col) > rows_per_split)
-            .orderBy(F.col(count_col).desc())
+            .orderBy(F.col(count_col).desc(), *[F.col(k).asc_nulls_first() for k in keys])
             .limit(max_hot_keys)
             .select(*keys, splits.alias(SPLITS)))
 

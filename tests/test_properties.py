@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 import random
+import os
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -212,3 +213,28 @@ def test_profile_agrees_with_the_separate_jobs(spark, odd_dir):
             & F.col("sched_bool").eqNullSafe(F.col("s")) & F.col("proper_organizer").eqNullSafe(F.col("po"))
             & (F.col("organizer_count") == F.col("poc")))
     assert j.where(~same).count() == 0
+
+
+def test_numbering_is_exact_on_a_large_skewed_frame(spark):
+    from pyspark.sql import Window
+    from shiftbook.operators.ranking import numbered
+    # one group holds a third of the rows; a second branch re-reads the frame
+    df = spark.range(150_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("g"),
+        F.pmod(F.xxhash64("id"), F.lit(1000)).alias("t"), F.col("id").alias("v"))
+    got = numbered(df, ["g"], [F.col("t"), F.col("v")], "n", partitions=37)
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("t", "v")).cast("int"))
+    assert got.count() == 150_000
+    assert got.join(want, ["g", "t", "v", "n"], "left_anti").count() == 0
+
+
+def test_call_list_ranks_are_gapless_on_the_larger_set(spark):
+    from tests.conftest import data_dir
+    tables = os.path.join(data_dir(), "sf0.1")
+    calls = jobs.call_list(spark, tables)
+    unscheduled = jobs.filter_roster(spark, tables).count()
+    per = calls.groupBy("proper_organizer").agg(F.count(F.lit(1)).alias("n"), F.min("call_rank").alias("lo"),
+                                                F.max("call_rank").alias("hi"),
+                                                F.count_distinct("call_rank").alias("d"))
+    assert calls.count() == unscheduled
+    assert per.where((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
