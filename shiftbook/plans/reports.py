@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
-from shiftbook.operators.features import completed_total, flake_total, sched_flag, scheduled_flag
-from shiftbook.operators.organizer import proper_organizer, resolve_proper_organizer
+from shiftbook.operators.features import completed_total, flake_total, sched_flag
+from shiftbook.operators.organizer import resolve_proper_organizer
 from shiftbook.operators.ranking import competition_rank, numbered
 from shiftbook.operators.tiers import activity_tier
 from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, Rules
@@ -203,15 +203,38 @@ def daily_status_changes(p: DataFrame, a: DataFrame, as_of: datetime, previous:
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Engaged people whose activity tier or scheduled flag differs between two
     runs of the book (``previous`` and ``as_of``), so organizers see who moved
-    since the last refresh.  Flags of people without a standing shift are NULL."""
-    def state(at, suffix):
-        return (activity_tier(p, a, at, rules).withColumnRenamed("curr_status", f"tier_{suffix}")
-                .join(scheduled_flag(p, at, rules).withColumnRenamed("sched_bool", f"sched_{suffix}"),
-                      "vanid", "left"))
-    both = state(previous, "before").join(state(as_of, "now"), "vanid", "full")
+    since the last refresh.  Flags of people without a standing shift are NULL.
+
+    Both states come from one aggregation over the sign-ups: the completion
+    counts of both windows and the person's latest standing shift day."""
+    elig = C.truthy(C.eligible(rules))
+    comp = C.truthy(C.completed(rules))
+    live = C.truthy(C.live(rules))
+
+    def in_window(at, days):
+        return C.truthy(C.trailing_window(F.col("date"), C.today(at), days))
+    per = (p.where(F.col("vanid").isNotNull()).groupBy("vanid").agg(
+        F.count_if(elig).alias("_eligible"),
+        F.count_if(comp & in_window(previous, rules.short_window_days)).alias("b14"),
+        F.count_if(comp & in_window(previous, rules.long_window_days)).alias("b30"),
+        F.count_if(comp & in_window(as_of, rules.short_window_days)).alias("n14"),
+        F.count_if(comp & in_window(as_of, rules.long_window_days)).alias("n30"),
+        F.count_if(live).alias("_live"),
+        F.count_if(live & F.col("date").isNull()).alias("_live_undated"),
+        F.max(F.when(live, F.col("date"))).alias("_live_max"))
+        .where(F.col("_eligible") > 0))
+    k = a.where(F.col("vanid").isNotNull()).groupBy("vanid").agg(F.count(F.lit(1)).alias("k"))
+    mult = F.lit(1) if rules.is_documented else F.coalesce(F.col("k"), F.lit(1))
+    last_shift = F.when(F.col("_live_undated") == 0, F.col("_live_max"))
+    both = per.join(k, "vanid", "left").select(
+        "vanid",
+        C.tier(F.col("b14") * mult, F.col("b30") * mult, rules).alias("tier_before"),
+        C.tier(F.col("n14") * mult, F.col("n30") * mult, rules).alias("tier_now"),
+        F.when(F.col("_live") > 0, sched_flag(last_shift, previous)).alias("sched_before"),
+        F.when(F.col("_live") > 0, sched_flag(last_shift, as_of)).alias("sched_now"))
     changed = (~F.col("tier_before").eqNullSafe(F.col("tier_now"))
                | ~F.col("sched_before").eqNullSafe(F.col("sched_now")))
-    return both.where(changed).select("vanid", "tier_before", "tier_now", "sched_before", "sched_now")
+    return both.where(changed)
 
 
 def recruiter_retention(p: DataFrame, min_completions: int = 2, rules: Rules = DEFAULT_RULES) -> DataFrame:
