@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
-from shiftbook.operators.features import completed_total, flake_total, sched_flag
+from shiftbook.operators.features import sched_flag
 from shiftbook.operators.organizer import resolve_proper_organizer
 from shiftbook.operators.ranking import competition_rank, numbered
 from shiftbook.operators.tiers import activity_tier
@@ -161,12 +161,21 @@ def region_tier_counts(p: DataFrame, a: DataFrame, as_of: datetime, rules: Rules
 
 
 def flake_rate(p: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Lifetime completions, flakes and the share of decided shifts flaked."""
-    both = completed_total(p, rules).join(flake_total(p, rules), "vanid", "full")
-    f = F.coalesce(F.col("cnt_flake"), F.lit(0))
-    c = F.coalesce(F.col("cnt_comp_tot"), F.lit(0))
-    return both.select("vanid", "cnt_comp_tot", "cnt_flake",
-                       F.when(f + c > 0, f.cast("double") / (f + c)).alias("flake_rate"))
+    """Lifetime completions, flakes and the share of decided shifts flaked, per
+    person with a completion or a flake (one aggregation over the sign-ups)."""
+    named = F.col("name").isNotNull()
+    comp = C.truthy(C.completed(rules))
+    flk = C.truthy(C.flaked(rules))
+    per = (p.where(F.col("vanid").isNotNull()).groupBy("vanid").agg(
+        F.count_if(comp).alias("_c"), F.count_if(comp & named).alias("_cn"),
+        F.count_if(flk).alias("_f"), F.count_if(flk & named).alias("_fn"))
+        .where((F.col("_c") > 0) | (F.col("_f") > 0)))
+    cnt_comp = F.when(F.col("_c") > 0, F.col("_cn"))
+    cnt_flake = F.when(F.col("_f") > 0, F.col("_fn"))
+    f = F.coalesce(cnt_flake, F.lit(0))
+    c = F.coalesce(cnt_comp, F.lit(0))
+    return per.select("vanid", cnt_comp.alias("cnt_comp_tot"), cnt_flake.alias("cnt_flake"),
+                      F.when(f + c > 0, f.cast("double") / (f + c)).alias("flake_rate"))
 
 
 def person_engagement_profile(p: DataFrame, a: DataFrame, overrides: DataFrame, as_of: datetime,
