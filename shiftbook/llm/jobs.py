@@ -29,7 +29,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once passages of 20 words that stand earlier are cut."""
-    cut = cut_repeats(_table(spark, tables_dir, "documents"), window=20)
+    cut = cut_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), window=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

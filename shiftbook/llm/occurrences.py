@@ -13,9 +13,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.llm.texts import mixed
+
 PACKED = "bucket int, known boolean, rows binary, places binary, keys binary, again binary"
 Triples = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
@@ -63,49 +66,61 @@ def pack(rows: np.ndarray, places: np.ndarray, keys: np.ndarray, deal: np.ndarra
     yield pa.RecordBatch.from_arrays(
         [pa.array([b for b, _, _ in parts], pa.int32()), pa.array([k for _, k, _ in parts]),
          pa.array([rows[p].tobytes() for _, _, p in parts], pa.binary()),
-         pa.array([places[p].astype(np.int32).tobytes() for _, _, p in parts], pa.binary()),
+         pa.array([_small(places[p]) for _, _, p in parts], pa.binary()),
          pa.array([b"" if k else keys[p].tobytes() for _, k, p in parts], pa.binary()),
          pa.array([b"" if k else (again[p] & report_first).tobytes() for _, k, p in parts], pa.binary())],
         names=["bucket", "known", "rows", "places", "keys", "again"])
 
 
-def _column(batches: list[pa.RecordBatch], name: str, dtype: type, known: bool) -> np.ndarray:
-    parts = [np.frombuffer(x, dtype) for b in batches
-             for x, k in zip(b[name].to_pylist(), b["known"].to_pylist(), strict=True) if k == known]
-    return np.concatenate(parts) if parts else np.zeros(0, dtype)
+def _small(places: np.ndarray) -> bytes:
+    """Positions in two bytes each where they all fit, else in four."""
+    return places.astype(np.uint16 if places.max(initial=0) < 1 << 16 else np.uint32).tobytes()
+
+
+def _unpacked(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Row ids and positions of packed rows, one after the other."""
+    rows, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for r, p in zip(batch["rows"], batch["places"], strict=True):
+            rows.append(np.frombuffer(r.as_buffer(), np.int64))
+            wide = p.as_buffer().size == 4 * len(rows[-1])
+            places.append(np.frombuffer(p.as_buffer(), np.uint32 if wide else np.uint16).astype(np.int64))
+    return np.concatenate(rows), np.concatenate(places)
 
 
 def repeats(packed: DataFrame, buckets: int, report_first: bool, answer: Callable, schema: str) -> DataFrame:
     """Hand ``answer(rows, places)`` every occurrence of a key that occurs more
-    than once in the corpus, in groups that hold whole buckets; its record
-    batches have ``schema``.  Without ``report_first``, the first occurrence of
-    each key, by (row id, position), is left out."""
+    than once in the corpus, all of a row id together; its record batches have
+    ``schema``.  Without ``report_first``, the first occurrence of each key, by
+    (row id, position), is left out."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
-        rows, places, keys, again = (_column(batches, n, d, False) for n, d in (
-            ("rows", np.int64), ("places", np.int32), ("keys", np.uint64), ("again", np.bool_)))
+        known = [b.filter(b["known"]) for b in batches]
+        asked = [b.filter(pc.invert(b["known"])) for b in batches]
+        rows, places = _unpacked(asked)
+        keys, again = (np.concatenate([np.zeros(0, d), *(np.frombuffer(x.as_buffer(), d) for b in asked for x in b[n])])
+                       for n, d in (("keys", np.uint64), ("again", np.bool_)))
         order = _in_order(rows, places, keys)
         first, later = _first_and_later(rows[order], places[order], keys[order])
         found = later.copy()
         if report_first:
             found |= again[order]
             found[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))[later]] = True
-        found = order[found]
-        yield from answer(np.r_[rows[found], _column(batches, "rows", np.int64, True)],
-                          np.r_[places[found], _column(batches, "places", np.int32, True)])
-
-    return packed.repartitionById(buckets, F.col("bucket")).mapInArrow(settle, schema)
-
-
-def beside(docs: DataFrame, answers: DataFrame, id_col: str, column: str, small: int = 32 << 20) -> DataFrame:
-    """``docs`` with the answers' ``column`` (a list of ints, NULL where there is
-    none).  Answers whose measured size is at most ``small`` bytes are broadcast,
-    which leaves the texts where they are; larger ones are joined by a shuffle."""
-    lists = (answers.groupBy(F.col(id_col).alias("_answer_to"))
-             .agg(F.flatten(F.collect_list(column)).alias(column)).checkpoint())
-    size = lists.agg(F.sum(F.size(column) * 4 + 24)).first()[0] or 0
-    lists = F.broadcast(lists) if size <= small else lists
-    return docs.drop(column).join(lists, F.col(id_col) == F.col("_answer_to"), "left").drop("_answer_to")
+        found = np.sort(order[found])
+        known_rows, known_places = _unpacked(known)
+        rows, places = np.r_[rows[found], known_rows], np.r_[places[found], known_places]
+        home = (mixed(rows.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(home, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
+            if len(part):
+                yield pa.RecordBatch.from_arrays([pa.array([home[part[0]]], pa.int32()), pa.array([rows[part].tobytes()], pa.binary()),
+                                                  pa.array([_small(places[part])], pa.binary())], names=["home", "rows", "places"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, places = _unpacked(list(batches))
+        if len(rows):
+            yield from answer(rows, places)
+
+    return (packed.repartitionById(buckets, F.col("bucket")).mapInArrow(settle, "home int, rows binary, places binary")
+            .repartitionById(buckets, F.col("home")).mapInArrow(gather, schema))

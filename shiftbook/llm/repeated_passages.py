@@ -17,12 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm import occurrences
 from shiftbook.llm.texts import mixed, sequences, text_slices, words
-from shiftbook.session import ensure_checkpoint_dir
 
 #: Words at either end of a window on whose symbols equal windows may differ:
 #: one for a run that begins outside, one and two for a pair of either round.
@@ -55,12 +55,15 @@ def recompress(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.where(run, 0, np.diff(np.r_[starts, len(hashes)])), names
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    for first, data, offsets in text_slices(batch["text"]):
+def _slices(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, ids, word hashes and word bounds of slices; rows without an id have no words."""
+    texts = pc.if_else(pc.is_valid(ids), texts, None)
+    ids = np.asarray(pc.fill_null(ids, 0)).astype(np.int64)
+    for first, data, offsets in text_slices(texts):
         rows = slice(first, first + len(offsets) - 1)
         hashes, bounds = words(data, offsets)
         if len(hashes):
-            yield rows, np.asarray(batch["id"])[rows], hashes, bounds
+            yield rows, ids[rows], hashes, bounds
 
 
 def _places(rows: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,35 +77,33 @@ def _listed(rows: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
     order = np.argsort(rows, kind="stable")
     ids, first = np.unique(rows[order], return_index=True)
     lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(rows)], pa.int32()), pa.array(places[order], pa.int32()))
-    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists], names=["id", "places"])
+    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists], names=["_id", "_places"])
 
 
 def repeated_windows(docs: DataFrame, window: int = 20, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """(id, places): for each document the first words, counted from 0, of all
+    """(_id, _places): for each document the first words, counted from 0, of all
     windows of ``window`` words (12 at least) whose word sequence also begins
     earlier: in a document with a smaller id, or before in the same one."""
     if window < 2 * _EDGE + _LOOKED_UP + 1:
         raise ValueError(f"a window needs {2 * _EDGE + _LOOKED_UP + 1} words or more")
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    buckets = occurrences.bucket_count(docs, "text")
+    buckets = occurrences.bucket_count(docs, text_col)
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, ids, hashes, bounds in _slices(batch):
+            for _, ids, hashes, bounds in _slices(batch[id_col], batch[text_col]):
                 starts, length, names = recompress(hashes, bounds)
                 asked = length >= _LOOKED_UP
                 rows, places = _places(ids, bounds, starts[asked])
                 yield from occurrences.pack(rows, places, names[asked], names[asked] >> np.uint64(20), buckets, True)
 
-    shared = occurrences.repeats(docs.mapInArrow(looked_up, occurrences.PACKED), buckets, True, _listed,
-                                 "id long, places array<int>")
+    lists = "_id long, _places array<int>"
+    shared = occurrences.repeats(docs.select(id_col, text_col).mapInArrow(looked_up, occurrences.PACKED), buckets, True, _listed, lists)
 
     def unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, ids, hashes, bounds in _slices(batch):
+            for rows, ids, hashes, bounds in _slices(batch[id_col], batch[text_col]):
                 starts, length, _ = recompress(hashes, bounds)
-                lists = batch["places"][rows.start:rows.stop]
+                lists = batch["_places"][rows.start:rows.stop]
                 found = np.repeat(bounds[:-1], np.asarray(lists.value_lengths().fill_null(0))) + np.asarray(lists.flatten())
                 alone = length >= _LOOKED_UP
                 alone &= ~np.isin(starts, found)
@@ -117,9 +118,12 @@ def repeated_windows(docs: DataFrame, window: int = 20, text_col: str = "text",
                 rows_left, places = _places(ids, bounds, at[left])
                 yield from occurrences.pack(rows_left, places, keys[left], deal[left], buckets, False)
 
-    asked = occurrences.beside(docs, shared, "id", "places")
-    return occurrences.repeats(asked.mapInArrow(unsettled, occurrences.PACKED), buckets, False, _listed,
-                               "id long, places array<int>")
+    # All columns go along, so that ``cut_repeats`` can use the same shuffle of the documents.
+    return occurrences.repeats(_beside(docs, shared, id_col).mapInArrow(unsettled, occurrences.PACKED), buckets, False, _listed, lists)
+
+
+def _beside(docs: DataFrame, lists: DataFrame, id_col: str) -> DataFrame:
+    return docs.join(lists, F.col(id_col) == F.col("_id"), "left").drop("_id")
 
 
 def cut_repeats(docs: DataFrame, window: int = 20, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -153,8 +157,8 @@ def cut_repeats(docs: DataFrame, window: int = 20, text_col: str = "text", id_co
             [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
             names=["text", "n_words", "n_removed"])
 
-    found = repeated_windows(docs, window, text_col, id_col).toDF(id_col, "_places")
-    cut_texts = occurrences.beside(docs, found, id_col, "_places")
+    docs = docs.drop("_id", "_places")
+    cut_texts = _beside(docs, repeated_windows(docs, window, text_col, id_col), id_col)
     cut_texts = cut_texts.withColumn("_cut", cut.asNondeterministic()(F.col(text_col), F.col("_places")))
     return (cut_texts.withColumns({text_col: F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
                                    "n_removed": F.col("_cut.n_removed")}).drop("_cut", "_places"))

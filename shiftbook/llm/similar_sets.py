@@ -33,6 +33,7 @@ from shiftbook.session import ensure_checkpoint_dir
 
 #: Shingles in a group; a document that has more makes a group of its own.
 GROUP_SHINGLES = 200_000
+SMALL_BYTES = 32 << 20
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -124,10 +125,11 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text
                 yield from occurrences.pack(rows, np.zeros(len(rows), np.int32), keys, keys >> np.uint64(20), buckets, True)
 
     with_id = docs.where("id is not null")
-    shared = (occurrences.repeats(with_id.mapInArrow(asked, occurrences.PACKED), buckets, True, _counted, "id long, shared long")
-              .groupBy("id").agg(F.sum("shared").alias("shared")))
-    open_sets = (equal.join(shared, F.col("member") == F.col("id")).where(F.col("shared") * 100 >= F.col("n") * percent)
-                 .select("id", F.array(F.lit(1)).alias("places")))
+    shared = occurrences.repeats(with_id.mapInArrow(asked, occurrences.PACKED), buckets, True, _counted, "id long, shared long")
+    open_sets = equal.join(shared, F.col("member") == F.col("id")).where(F.col("shared") * 100 >= F.col("n") * percent).select("id").checkpoint()
+    # Few ids are sent to the texts; many are joined by a shuffle.
+    if open_sets.count() * 16 <= SMALL_BYTES:
+        open_sets = F.broadcast(open_sets)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +138,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text
                 yield pa.RecordBatch.from_arrays([batch["id"][first:first + len(bounds) - 1], pa.array(np.diff(bounds), pa.int64()), sets],
                                                  names=["id", "n", "tokens"])
 
-    members = (occurrences.beside(with_id, open_sets, "id", "places").where("places is not null").select("id", "text")
+    members = (with_id.join(open_sets, "id", "left_semi")
                .mapInArrow(listed, "id long, n long, tokens array<long>").dropDuplicates(["id"]).checkpoint())
     links = _group_links(members, percent).checkpoint()
     joined = connected_components(links, "a", "b")
