@@ -16,6 +16,7 @@ place by its number among the pieces of its length.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,12 @@ from tokenizers import Tokenizer
 
 from shiftbook.session import ensure_checkpoint_dir
 
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\xff]")
+#: Byte-level BPE writes each byte as one character: itself where that is
+#: printable, else the next one from U+0100 on.
+_PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_BYTE_CHARACTERS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
 _CACHED_WORDS = 700_000
 
 
@@ -35,25 +41,33 @@ class _WordIds(dict):
     """Token ids, as little-endian 32-bit numbers, of words between blanks.
 
     The tokenizer drops white space and never joins tokens across it, so the ids
-    of a text are those of its words in a row.  Printable ASCII words go straight
-    to its BPE model, the others through the whole tokenizer."""
+    of a text are those of its words in a row.  Parts of printable Latin words go
+    straight to its BPE model, other words through the whole tokenizer."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable():
-            ids = [t.id for part in _PARTS.findall(word.lower()) for t in self.tokenizer.model.tokenize(part)]
+        if word.isprintable() and not _BEYOND_LATIN.search(word):
+            found = b"".join([self.parts.get(p) or self._part(p) for p in _PARTS.findall(word.lower())])
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 40:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
+                self.parts.clear()
             self[word] = found
         return found
 
+    def _part(self, part: str) -> bytes:
+        text = part if part.isascii() else "".join([_BYTE_CHARACTERS[b] for b in part.encode()])
+        found = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        if len(part) <= 40:
+            self.parts[part] = found
+        return found
+
 
 @lru_cache(maxsize=1)
 def _word_ids(path: str) -> _WordIds:
@@ -62,7 +76,10 @@ def _word_ids(path: str) -> _WordIds:
 
 def token_ids(text: str | None, tokenizer_file: str) -> bytes:
     """Token ids of a text, without special tokens, as little-endian 32-bit numbers."""
-    return b"".join(map(_word_ids(tokenizer_file).__getitem__, (text or "").replace("\n", " ").split(" ")))
+    text = (text or "").replace("\n", " ")
+    if not _BEYOND_LATIN.search(text):
+        text = text.lower()  # as the tokenizer does, so that more words are alike
+    return b"".join(map(_word_ids(tokenizer_file).__getitem__, text.split(" ")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096, end_id: int = 1,
