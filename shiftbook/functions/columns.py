@@ -185,8 +185,8 @@ def parse_sheet_time(text: Column) -> Column:
 
 
 def sheet_vanid_ok(text: Column) -> Column:
-    """A run of ASCII digits, optionally followed by '.0'."""
-    return truthy(text.rlike(r"^[0-9]+(\.0)?$"))
+    """A run of ASCII digits that fits a bigint, optionally followed by '.0'."""
+    return truthy(text.rlike(r"^[0-9]+(\.0)?$")) & sheet_vanid(text).isNotNull()
 
 
 def sheet_vanid(text: Column) -> Column:

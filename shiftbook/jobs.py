@@ -4,8 +4,10 @@
 (``event_participants``, ``region_assignment``, ``organizer_overrides``,
 ``signup_sheet_rows``).  The clock defaults to the morning export the data
 describes (``SNAPSHOT_AS_OF``); pass ``as_of`` for any other run.  Jobs that
-write tables put them in a fresh folder under the session's work root unless
-``out_root`` is given.
+write tables put them under ``out_root`` or the folder that the setting
+``spark.shiftbook.home`` names, where each table and stream has one fixed place:
+a later run replaces the table or resumes the stream, and jobs read the merged
+sign-ups from there.  Without either they write to a fresh folder.
 """
 
 from __future__ import annotations
@@ -24,14 +26,17 @@ from shiftbook.operators import tiers as tier_ops
 from shiftbook.plans import activity, book, clusters, models, quality, reports, sketches
 from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, SNAPSHOT_AS_OF, Rules
 from shiftbook.schemas import ASSIGNMENTS, BOOK_COLUMNS, PARTICIPANTS, STATUS_COLUMNS
-from shiftbook.session import join_path, new_run_dir
+from shiftbook.session import home_dir, join_path, new_run_dir
 from shiftbook.sources import loads, snapshots
 from shiftbook.sources import tables as T
 from shiftbook.streaming import jobs as streams
 
 
 def _p(spark, d):
-    return T.load_participants(spark, d)
+    """The sign-ups as last merged into the home folder, else as delivered."""
+    home = home_dir(spark)
+    merged = home and snapshots.current_version_path(spark, join_path(home, "event_participants"))
+    return T.read_parquet(spark, merged, PARTICIPANTS) if merged else T.load_participants(spark, d)
 
 
 def _a(spark, d):
@@ -43,7 +48,12 @@ def _o(spark, d):
 
 
 def _out(spark, out_root, name):
-    return out_root or new_run_dir(spark, name)
+    return out_root or home_dir(spark) or new_run_dir(spark, name)
+
+
+def _state(spark, state_dir, name):
+    home = home_dir(spark)
+    return state_dir or (join_path(home, name) if home else new_run_dir(spark, name))
 
 
 # --- filters -----------------------------------------------------------------
@@ -226,10 +236,26 @@ def book_from_csv(spark: SparkSession, path: str) -> DataFrame:
     types = {"vanid": "bigint", "date": "date", "signup_date": "date", "today14": "date", "today30": "date",
              "cnt_comp_tot": "bigint", "cnt_flake": "bigint", "cnt_comp_14": "bigint", "cnt_comp_30": "bigint"}
     schema = StructType.fromDDL(", ".join(f"{c} {types.get(c, 'string')}" for c in BOOK_COLUMNS))
-    return (spark.read.schema(schema).option("header", True).option("ignoreLeadingWhiteSpace", False)
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def refresh_from_sheets(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2026, 10, 15, 10, 0, 0),
+                        base_url: str = CONTACT_URL_PREFIX, rules: Rules = DEFAULT_RULES,
+                        out_root: str | None = None) -> DataFrame:
+    """The morning run from raw sheets to report: quarantine unreadable sheet rows,
+    upsert the others into the stored sign-ups, build the 22-column book from
+    those, replace the book table and export it; returns the book as written."""
+    root, sheet_rows = _out(spark, out_root, "refresh_from_sheets"), T.load_sheet_rows(spark, tables_dir)
+    loads.import_signup_sheet(spark, sheet_rows, root)
+    merged = spark.read.parquet(loads.merge_sheet_exports(spark, _p(spark, tables_dir), sheet_rows, root))
+    b = book.engagement_book(merged, _a(spark, tables_dir), _o(spark, tables_dir), as_of, base_url, rules)
+    written = spark.read.parquet(snapshots.replace_table(sorting.sort_by_shift_day(b), join_path(root, "engagement_book")))
+    book.export_book(written, join_path(root, "export"))
+    return written
+
+
 def turfed_participants(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     return book.turfed_participants(_p(spark, tables_dir), _a(spark, tables_dir), as_of)
 
@@ -469,19 +495,16 @@ def merge_sheet_exports(spark: SparkSession, tables_dir: str, out_root: str | No
 # --- streaming ------------------------------------------------------------------------
 
 def stream_sheet_exports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return streams.stream_sheet_exports(spark, _p(spark, tables_dir), tables_dir,
-                                        _out(spark, state_dir, "stream_sheet_exports"),
-                                        file_glob=f"{T.SHEET_ROWS}.parquet")
+    return streams.stream_sheet_exports(spark, _p(spark, tables_dir), T.table_path(tables_dir, T.SHEET_ROWS),
+                                        _state(spark, state_dir, "stream_sheet_exports"))
 
 
 def streaming_person_counters(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return streams.stream_person_counters(spark, tables_dir, _out(spark, state_dir, "streaming_person_counters"),
-                                          file_glob=f"{T.PARTICIPANTS}.parquet")
+    return streams.stream_person_counters(spark, T.table_path(tables_dir, T.PARTICIPANTS), _state(spark, state_dir, "streaming_person_counters"))
 
 
 def streaming_daily_active(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return streams.stream_daily_active(spark, tables_dir, _out(spark, state_dir, "streaming_daily_active"),
-                                       file_glob=f"{T.PARTICIPANTS}.parquet")
+    return streams.stream_daily_active(spark, T.table_path(tables_dir, T.PARTICIPANTS), _state(spark, state_dir, "streaming_daily_active"))
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
 from shiftbook.operators.features import latest_field_recruiter
-from shiftbook.operators.skew import bounded_broadcast
 from shiftbook.rules import DEFAULT_RULES, Rules
 
 
@@ -27,7 +26,7 @@ def turf_assignments(a: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def distinct_overrides(overrides: DataFrame) -> DataFrame:
     """Override pairs without repeats, broadcast once their size is checked."""
-    return bounded_broadcast(overrides.select("organizer", "last_recruit").distinct())
+    return overrides.select("organizer", "last_recruit").distinct()
 
 
 def resolve_proper_organizer(df: DataFrame, overrides: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

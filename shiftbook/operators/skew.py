@@ -1,110 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Sign-up data has hot keys: a placeholder person id left by scrubbing can carry
-a third of all rows.  Aggregations are safe because Spark combines partial
-aggregates map-side, but a join that brings per-person values back to the
-sign-up rows would send every row of the hot key to one task.
-
-``salted_join`` splits such keys: the heavy keys (with their row counts, taken
-from an aggregate the job computes anyway) are broadcast as a table bounded by
-``max_hot_keys`` rows; each big-side row of a heavy key gets a deterministic
-salt from a hash of its columns, and the matching small-side rows are
-replicated once per salt.  Keys that are not heavy get salt 0 and join as usual.
+A placeholder person id left by scrubbing can carry a third of all sign-ups.
+Adaptive execution splits the partition of such a key in left and inner joins,
+by the sizes it measures, so no list of heavy keys is needed.  It does not split
+the partitions of an anti join, which is therefore written as a left join whose
+matched rows are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-SPLITS = "_splits"
-
-DEFAULT_ROWS_PER_SPLIT = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
-# Small tables broadcast only after their row count is checked against this bound.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def _max_splits(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def hot_keys(counts: DataFrame, keys: list[str], count_col: str,
-             rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-             max_splits: int | None = None) -> DataFrame:
-    """Keys whose ``count_col`` exceeds ``rows_per_split``, with the number of
-    splits to spread them over.  At most ``max_hot_keys`` rows (the heaviest),
-    so the result is safe to broadcast whatever the data size."""
-    if rows_per_split < 1:
-        raise ValueError("rows_per_split must be at least 1")
-    if max_splits is None:
-        max_splits = _max_splits(counts.sparkSession)
-    splits = F.least(F.ceil(F.col(count_col) / F.lit(rows_per_split)), F.lit(max_splits)).cast("int")
-    # A total order, so every evaluation picks the same keys.
-    return (counts.where(F.col(count_col) > rows_per_split)
-            .orderBy(F.col(count_col).desc(), *[F.col(k).asc_nulls_first() for k in keys])
-            .limit(max_hot_keys)
-            .select(*keys, splits.alias(SPLITS)))
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for key in keys:
-        part = left[key].eqNullSafe(right[key])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,
-                how: str = "left") -> DataFrame:
-    """``big.join(small, keys, how)`` with the keys listed in ``hot`` split.
-
-    ``hot`` holds ``keys`` and ``_splits`` (see ``hot_keys``).  The result has
-    the same rows as the plain join; the salt is a hash of the big-side row, so
-    a recomputed task assigns the same salts.  Big-side rows with a NULL key
-    can match nothing and are spread over all salts, however many there are."""
-    hot_b = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.col(SPLITS)))
-    cond = None
-    for key in keys:
-        part = big[key].eqNullSafe(hot_b[f"_hot_{key}"])
-        cond = part if cond is None else cond & part
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    # A row with a NULL key matches nothing, so any salt will do: spread them all.
-    any_null = None
-    for key in keys:
-        part = F.col(key).isNull()
-        any_null = part if any_null is None else any_null | part
-    salt = (F.when(any_null, F.pmod(row_hash, F.lit(_max_splits(big.sparkSession))).cast("int"))
-            .when(F.col(SPLITS).isNull(), F.lit(0))
-            .otherwise(F.pmod(row_hash, F.col(SPLITS)).cast("int")))
-    big_salted = (big.join(hot_b, cond, "left")
-                  .withColumn(SALT, salt)
-                  .drop(SPLITS, *[f"_hot_{k}" for k in keys]))
-
-    hot_s = F.broadcast(hot)
-    fan_out = F.when(F.col(SPLITS).isNull(), F.array(F.lit(0))).otherwise(
-        F.sequence(F.lit(0), F.col(SPLITS) - 1))
-    small_salted = (small.join(hot_s, keys, "left")
-                    .withColumn(SALT, F.explode(fan_out))
-                    .drop(SPLITS))
-    return big_salted.join(small_salted, keys + [SALT], how).drop(SALT)
-
-
-def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "left",
-                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """``salted_join`` with the heavy keys found by counting ``big`` per key
-    (a map-side combined aggregate, cheap next to the join itself)."""
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = hot_keys(counts, keys, "_rows", rows_per_split, max_hot_keys)
-    return salted_join(big, small, keys, hot, how)
-
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``max_rows``; otherwise
-    ``df`` unchanged, leaving Spark to shuffle-join it."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """``big.join(small, keys, how)`` for ``left``, ``inner`` and ``left_anti``,
+    in a form that adaptive execution can split.  NULL keys match nothing."""
+    if how != "left_anti":
+        return big.join(small, keys, how)
+    marked = small.select(*keys).distinct().withColumn("_matched", F.lit(True))
+    return big.join(marked, keys, "left").where(F.col("_matched").isNull()).select(*big.columns)

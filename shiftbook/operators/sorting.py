@@ -21,8 +21,9 @@ def sort_by_person_day(df: DataFrame) -> DataFrame:
 
 
 def sort_by_shift_day(df: DataFrame) -> DataFrame:
-    """Ordered by shift day ascending, missing days last, then person id."""
-    return df.orderBy(F.col("date").asc_nulls_last(), F.col("vanid").asc_nulls_last())
+    """Ordered by shift day ascending, missing days last, then person id.  A hash
+    of the row comes last, so one person's rows of a day can span several tasks."""
+    return df.orderBy(F.col("date").asc_nulls_last(), F.col("vanid").asc_nulls_last(), F.xxhash64(*df.columns))
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:

@@ -1,13 +1,7 @@
 """People linked through shared phone numbers: connected components.
 
-The graph is bipartite: person ids on one side, normalized ten-digit numbers
-(from ``phone`` and ``cell_phone``) on the other.  Components are found by
-min-label propagation with two aggregations per round: every number takes the
-smallest label of its people, then every person the smallest label of its
-numbers.  Both steps are map-side combined ``groupBy(...).min``, so a number
-shared by very many people, or a placeholder id with very many numbers, costs
-no more than any other key.  Rounds continue until no label changes; the
-labels are checkpointed each round so the plan does not grow.
+Person ids are linked through normalized ten-digit numbers (from ``phone`` and
+``cell_phone``), directly or over other people.
 """
 
 from __future__ import annotations
@@ -16,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
-from shiftbook.operators.skew import hot_keys, salted_join, skew_safe_join
+from shiftbook.operators.components import connected_components
+from shiftbook.operators.skew import skew_safe_join
 from shiftbook.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 1_000
-
 
 def phone_links(p: DataFrame) -> DataFrame:
     """Distinct (vanid, number) pairs over both phone columns."""
@@ -30,32 +23,16 @@ def phone_links(p: DataFrame) -> DataFrame:
     return numbers.where(F.col("number").isNotNull()).distinct()
 
 
-def connected_people(links: DataFrame, rows_per_split: int = 2_000_000) -> DataFrame:
+def connected_people(links: DataFrame) -> DataFrame:
     """(vanid, label) where label is the smallest vanid of the component.
 
-    The links are joined to the per-person and per-number labels with the
-    high-degree ids and numbers salted (degrees are counted once)."""
+    All people of a number are tied to the smallest one, which connects them
+    without pairing them up."""
     ensure_checkpoint_dir(links.sparkSession)
     links = links.checkpoint()
-    hot_people = hot_keys(links.groupBy("vanid").agg(F.count(F.lit(1)).alias("d")), ["vanid"], "d",
-                          rows_per_split).checkpoint()
-    hot_numbers = hot_keys(links.groupBy("number").agg(F.count(F.lit(1)).alias("d")), ["number"], "d",
-                           rows_per_split).checkpoint()
-    labels = links.select("vanid").distinct().withColumn("label", F.col("vanid")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        number_label = (salted_join(links, labels, ["vanid"], hot_people, "inner")
-                        .groupBy("number").agg(F.min("label").alias("nlabel")))
-        proposed = (salted_join(links, number_label, ["number"], hot_numbers, "inner")
-                    .groupBy("vanid").agg(F.min("nlabel").alias("proposed")))
-        updated = (labels.join(proposed, "vanid", "left")
-                   .select("vanid", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
+    smallest = links.groupBy("number").agg(F.min("vanid").alias("first"))
+    ties = skew_safe_join(links, smallest, ["number"], "inner").select("vanid", "first").distinct()
+    return connected_components(ties, "vanid", "first").toDF("vanid", "label")
 
 
 def duplicate_person_clusters(p: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Learned scores: flake risk of upcoming shifts and the chance a volunteer returns.
 
 Features are aggregates of the per-person-day table (map-side combined, so a
-heavy id costs nothing extra), joined back with skewed keys salted.  The
+heavy id costs nothing extra), joined back in a form that adaptive execution can split.  The
 models are Spark ML logistic regressions trained on the cluster.  Features
 only use what was known before the moment being predicted.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
-from shiftbook.operators.skew import hot_keys, salted_join, skew_safe_join
+from shiftbook.operators.skew import skew_safe_join
 from shiftbook.rules import DEFAULT_RULES, Rules
 
 _ROLES = ("Canvasser", "Phonebanker", "Textbanker", "Host", "Data Entry", "Driver")
@@ -87,8 +87,7 @@ def flake_training_rows(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RU
                        & F.col("status").isin(rules.completed_status, rules.no_show_status,
                                               rules.declined_status))
     outcomes = outcomes.withColumn("label", (F.col("status") != rules.completed_status).cast("double"))
-    hot = hot_keys(days, ["vanid", "date"], "n_rows")
-    joined = salted_join(outcomes, history.drop("n_rows"), ["vanid", "date"], hot, "left")
+    joined = skew_safe_join(outcomes, history.drop("n_rows"), ["vanid", "date"])
     return _shift_features(joined).withColumns(_history_columns(F.col("_c"), F.col("_f"), F.col("_r")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftbook.functions import columns as C
 
 
-def approx_weekly_reach(p: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_weekly_reach(p: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Approximate distinct volunteers per recruiter and week (Monday start)."""
     rows = p.where(F.col("vanid").isNotNull() & F.col("date").isNotNull() & F.col("recruited_by").isNotNull())
     return (rows.groupBy("recruited_by", C.week_start(F.col("date")).alias("week"))

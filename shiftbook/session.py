@@ -85,6 +85,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def home_dir(spark: SparkSession) -> str | None:
+    """The folder, on shared storage, where tables and streams have their fixed places."""
+    return spark.conf.get("spark.shiftbook.home", None)
+
+
 def join_path(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
@@ -98,5 +103,5 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "work_root", "new_run_dir",
+__all__ = ["build_session", "home_dir", "ensure_checkpoint_dir", "work_root", "new_run_dir",
            "join_path", "is_local_path", "local_path"]

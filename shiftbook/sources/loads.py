@@ -31,8 +31,8 @@ def load_region_assignment(spark: SparkSession, source: DataFrame, out_root: str
 
     Rows with a NULL id are quarantined; every other row, repeats and multiple
     organizers per person included, becomes the new assignment snapshot."""
-    df = source.select(*[F.col(f.name).cast(f.dataType) for f in ASSIGNMENTS.fields])
-    _check_schema(df, ASSIGNMENTS)
+    _check_schema(source, ASSIGNMENTS)
+    df = source
     table = snapshots.replace_table(df.where(F.col("vanid").isNotNull()), join_path(out_root, "region_assignment"))
     quarantine = snapshots.replace_table(df.where(F.col("vanid").isNull()),
                                          join_path(out_root, "region_assignment_quarantine"))

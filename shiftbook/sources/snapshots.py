@@ -84,7 +84,10 @@ CSV_EXPORT_OPTIONS = {
     # Keep blanks inside cells: a first name keeps its leading space.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # NULL is an empty cell and an empty text a quoted one; quotes are doubled.
     "nullValue": "",
+    "emptyValue": '""',
+    "escape": '"',
 }
 
 

@@ -8,6 +8,7 @@ Parquet dataset per table, named ``<table>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook import schemas
@@ -24,9 +25,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with an enforced schema; columns are selected in schema order."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[f.name for f in schema.fields])
+    """Read Parquet in schema order; a missing, renamed or retyped column is an error."""
+    df = spark.read.parquet(path)
+    found = dict(df.dtypes)
+    drift = [f"{f.name} is {found.get(f.name, 'missing')}, not {f.dataType.simpleString()}" for f in schema.fields
+             if _kind(found.get(f.name)) != _kind(f.dataType.simpleString())]
+    if drift:
+        raise ValueError(f"unexpected columns in {path}: {'; '.join(drift)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _kind(type_name: str | None) -> str | None:
+    return "timestamp" if type_name == "timestamp_ntz" else type_name
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -32,6 +32,9 @@ BATCH = "batch_id"
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
+    fs, source = snapshots._hadoop_fs(spark, source_dir)
+    if fs.exists(source) and not fs.getFileStatus(source).isDirectory():
+        source_dir, file_glob = source_dir.rsplit("/", 1)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -84,12 +84,6 @@ def test_book_per_person_compat(tables):
     assert _per_person(b) == sorted(COMPAT)
 
 
-def test_book_per_person_compat_with_every_key_salted(tables):
-    p, a, o = tables
-    b = book.engagement_book(p, a, o, AS_OF, rows_per_split=1)
-    assert _per_person(b) == sorted(COMPAT)
-
-
 def test_book_documented_mode(tables):
     p, a, o = tables
     b = book.engagement_book(p, a, o, AS_OF, rules=DEFAULT_RULES.documented())

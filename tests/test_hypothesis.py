@@ -43,15 +43,14 @@ KEYED = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(
 
 
 @settings(max_examples=10, deadline=None)
-@given(KEYED, KEYED, st.integers(1, 20))
-def test_salted_join_matches_plain_join(spark, big_rows, small_rows, split):
-    from shiftbook.operators.skew import hot_keys, salted_join
+@given(KEYED, KEYED)
+def test_skew_safe_join_matches_plain_join(spark, big_rows, small_rows):
+    from shiftbook.operators.skew import skew_safe_join
     from tests.helpers import rows_of
     big = spark.createDataFrame(big_rows, "k int, x int")
     small = spark.createDataFrame(small_rows, "k int, y int")
-    hot = hot_keys(big.groupBy("k").count(), ["k"], "count", rows_per_split=split)
     for how in ("left", "inner", "left_anti"):
         cols = ["k", "x"] if how == "left_anti" else ["k", "x", "y"]
-        got = salted_join(big, small, ["k"], hot, how).select(*cols)
+        got = skew_safe_join(big, small, ["k"], how).select(*cols)
         want = big.join(small, "k", how).select(*cols)
         assert rows_of(got.collect()) == rows_of(want.collect())

@@ -7,10 +7,12 @@ import random
 import os
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftbook import jobs
-from shiftbook.operators.skew import hot_keys, salted_join, skew_safe_join
+from shiftbook.plans.clusters import connected_people
+from shiftbook.sources import snapshots
 from shiftbook.plans import book, sketches
 from shiftbook.schemas import PARTICIPANTS
 from tests.helpers import rows_of
@@ -18,28 +20,54 @@ from tests.helpers import rows_of
 AS_OF = datetime(2026, 10, 1, 9)
 
 
-def test_salted_join_equals_plain_join(spark):
-    rng = random.Random(7)
-    # Made-up rows: one very hot key, NULL keys on both sides, repeated rows.
-    big = [(rng.choice([1, 1, 1, 1, 2, 3, None]), rng.randint(0, 5)) for _ in range(2000)] + [(1, 0)] * 30
-    small = [(1, "a"), (1, "b"), (2, "c"), (None, "n"), (4, "d")]
-    b = spark.createDataFrame(big, "k bigint, x int")
-    s = spark.createDataFrame(small, "k bigint, y string")
-    plain = b.join(s, "k", "left")
-    for split in (1, 10, 100_000):
-        hot = hot_keys(b.groupBy("k").count(), ["k"], "count", rows_per_split=split)
-        salted = salted_join(b, s, ["k"], hot, "left")
-        assert rows_of(salted.select("k", "x", "y").collect()) == rows_of(plain.select("k", "x", "y").collect())
-    both = skew_safe_join(b, s, ["k"], "inner", rows_per_split=5)
-    assert rows_of(both.select("k", "x", "y").collect()) == rows_of(b.join(s, "k").select("k", "x", "y").collect())
-
-
-def test_book_is_independent_of_split_size_and_partitioning(spark, odd_dir):
+def test_a_chain_of_shared_phones_is_one_component(spark):
+    # Made-up links: every person shares one number with the next.
+    n = 1200
+    links = spark.range(n).select(F.col("id").alias("vanid"), F.explode(F.array("id", F.col("id") + 1)).alias("number"))
+    labels = {(r.vanid, r.label) for r in connected_people(links).collect()}
+    assert labels == {(k, 0) for k in range(n)}
+
+
+@pytest.mark.parametrize("change", ["missing", "renamed", "retyped"])
+def test_schema_drift_is_an_error(spark, odd_dir, scratch, change):
+    a = spark.read.parquet(f"{odd_dir}/region_assignment.parquet")
+    changed = {"missing": a.drop("organizer"), "renamed": a.withColumnRenamed("organizer", "turf"),
+               "retyped": a.withColumn("vanid", F.col("vanid").cast("string"))}[change]
+    changed.write.parquet(f"{scratch}/region_assignment.parquet")
+    with pytest.raises(ValueError, match="organizer|vanid"):
+        jobs.load_region_assignment(spark, scratch)
+
+
+def test_home_folder_chains_the_jobs(spark, odd_dir, scratch):
+    spark.conf.set("spark.shiftbook.home", scratch)
+    try:
+        merged = rows_of(jobs.merge_sheet_exports(spark, odd_dir).collect())
+        assert rows_of(jobs._p(spark, odd_dir).collect()) == merged
+        assert rows_of(jobs.merge_sheet_exports(spark, odd_dir).collect()) == merged
+        jobs.set_current_status(spark, odd_dir)
+        jobs.set_current_status(spark, odd_dir)
+        assert len(snapshots.list_versions(spark, f"{scratch}/current_status")) == 2
+    finally:
+        spark.conf.unset("spark.shiftbook.home")
+
+
+def test_streams_read_folder_datasets_and_later_files(spark, odd_dir, scratch):
+    rows = spark.read.parquet(f"{odd_dir}/event_participants.parquet")
+    tables, state = f"{scratch}/tables", f"{scratch}/state"
+    first = rows.where(F.col("vanid") % 2 == 0)
+    first.repartition(3).write.parquet(f"{tables}/event_participants.parquet")
+    assert jobs.streaming_person_counters(spark, tables, state).agg(F.sum("signups")).first()[0] == first.count()
+    rows.where(F.col("vanid") % 2 == 1).write.mode("append").parquet(f"{tables}/event_participants.parquet")
+    again = jobs.streaming_person_counters(spark, tables, state).agg(F.sum("signups")).first()[0]
+    assert again == rows.where("vanid is not null").count()
+
+
+def test_book_is_independent_of_partitioning(spark, odd_dir):
     p = jobs._p(spark, odd_dir)
     a, o = jobs._a(spark, odd_dir), jobs._o(spark, odd_dir)
     expected = rows_of(book.engagement_book(p, a, o, AS_OF).collect())
     shuffled = p.repartition(13, F.rand(3))
-    salted = book.engagement_book(shuffled, a, o, AS_OF, rows_per_split=7)
+    salted = book.engagement_book(shuffled, a, o, AS_OF)
     assert rows_of(salted.collect()) == expected
 
 
