@@ -58,7 +58,7 @@ WITH elig AS (
   SELECT po.vanid, po.proper_organizer, tier.curr_status, sched.sched_bool,
          contact.name, contact.phone, contact.cell_phone,
          CASE WHEN po.vanid >= 0
-              THEN 'https://www.votebuilder.com/ContactsDetails.aspx?Vanid=EID' || reverse(hex(po.vanid)) || chr(65 + CAST(po.vanid % 17 AS INTEGER)) END AS myc_url
+              THEN 'https://contacts.example.org/record?id=EID' || reverse(hex(po.vanid)) || chr(65 + CAST(po.vanid % 17 AS INTEGER)) END AS myc_url
   FROM po LEFT JOIN tier ON po.vanid = tier.vanid LEFT JOIN sched ON po.vanid = sched.vanid
           LEFT JOIN contact ON po.vanid = contact.vanid
 )

@@ -33,7 +33,7 @@ STANDING_STATUSES = ("Scheduled", "Confirmed", "Conf Twice", "Sched-Web")
 SNAPSHOT_AS_OF = datetime(2026, 10, 1, 9, 0, 0)
 
 # Prefix of a contact record's address; the encoded person id follows it.
-CONTACT_URL_PREFIX = "https://www.votebuilder.com/ContactsDetails.aspx?Vanid=EID"
+CONTACT_URL_PREFIX = "https://contacts.example.org/record?id=EID"
 
 NOT_ASSIGNED = "Not Assigned"
 
