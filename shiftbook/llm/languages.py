@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.llm.texts import SLICE_BYTES
-
 SLOTS = 1 << 15
+_SLICE_BYTES = 1 << 18
 UNDETERMINED = "und"
 #: Letters of ASCII and all bytes of other characters stay; anything else is a gap.
 _LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
@@ -51,7 +50,7 @@ def _trigrams(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     A row's slots start with two that reach into the gap before it."""
     encoded, size, first = [], 0, 0
     for i, text in enumerate([*texts, None]):
-        if encoded and (text is None or size > SLICE_BYTES):
+        if encoded and (text is None or size > _SLICE_BYTES):
             lengths = np.array([len(e) for e in encoded])
             x = _LETTERS[np.frombuffer(b"".join([b"  ", *encoded]), np.uint8)]
             h = (x[:-2] * np.uint32(961) + x[1:-1] * np.uint32(31 * 1031) + x[2:] * np.uint32(2654435761)) >> np.uint32(7)

@@ -23,7 +23,7 @@ PACKED = "bucket int, known boolean, rows binary, places binary, keys binary, ag
 Triples = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def bucket_count(docs: DataFrame, column: str, chars_per_bucket: int = 8_000_000) -> int:
+def bucket_count(docs: DataFrame, column: str, chars_per_bucket: int = 4_000_000) -> int:
     """Buckets in proportion to the text, so what meets in one keeps its size."""
     total = docs.agg(F.sum(F.length(column))).first()[0] or 0
     return max(1, -(-total // chars_per_bucket))

@@ -34,7 +34,7 @@ _BEYOND_LATIN = regex.compile(r"[^\x00-\xff]")
 #: printable, else the next one from U+0100 on.
 _PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
 _BYTE_CHARACTERS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 200_000
 
 
 class _WordIds(dict):

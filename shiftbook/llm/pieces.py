@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 _SPACE = "▁"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 
 class _Pieces(dict):

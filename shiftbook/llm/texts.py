@@ -34,7 +34,7 @@ _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 def _power_table(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i < n."""
     if base not in _powers or len(_powers[base][0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = -(-n // (1 << 18)) << 18  # in steps, so that it seldom grows
         tables = []
         for b in (base, pow(base, -1, 1 << 64)):
             factors = np.full(size, b, np.uint64)
