@@ -34,40 +34,35 @@ _BEYOND_LATIN = regex.compile(r"[^\x00-\xff]")
 #: printable, else the next one from U+0100 on.
 _PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
 _BYTE_CHARACTERS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 500_000
 
 
 class _WordIds(dict):
     """Token ids, as little-endian 32-bit numbers, of words between blanks.
 
     The tokenizer drops white space and never joins tokens across it, so the ids
-    of a text are those of its words in a row.  Parts of printable Latin words go
-    straight to its BPE model, other words through the whole tokenizer."""
+    of a text are those of its words in a row.  A printable Latin word is put
+    together from its parts, which are words too and go straight to the BPE model;
+    other words go through the whole tokenizer."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isprintable() and not _BEYOND_LATIN.search(word):
-            found = b"".join([self.parts.get(p) or self._part(p) for p in _PARTS.findall(word.lower())])
-        else:
+        if not word.isprintable() or _BEYOND_LATIN.search(word):
             found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif (parts := _PARTS.findall(word.lower())) == [word]:
+            text = word if word.isascii() else "".join([_BYTE_CHARACTERS[b] for b in word.encode()])
+            found = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        else:
+            found = b"".join([self[p] for p in parts])
         if len(word) <= 40:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
-                self.parts.clear()
             self[word] = found
         return found
 
-    def _part(self, part: str) -> bytes:
-        text = part if part.isascii() else "".join([_BYTE_CHARACTERS[b] for b in part.encode()])
-        found = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
-        if len(part) <= 40:
-            self.parts[part] = found
-        return found
-
 
 @lru_cache(maxsize=1)
 def _word_ids(path: str) -> _WordIds:
