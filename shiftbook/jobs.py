@@ -23,7 +23,7 @@ from shiftbook.functions import columns as C
 from shiftbook.operators import features, filters, sorting
 from shiftbook.operators import organizer as organizer_ops
 from shiftbook.operators import tiers as tier_ops
-from shiftbook.plans import activity, book, clusters, models, quality, reports, sketches
+from shiftbook.plans import activity, book, clusters, history, models, quality, reports, sketches
 from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, SNAPSHOT_AS_OF, Rules
 from shiftbook.schemas import ASSIGNMENTS, BOOK_COLUMNS, PARTICIPANTS, STATUS_COLUMNS
 from shiftbook.session import home_dir, join_path, new_run_dir
@@ -462,6 +462,28 @@ def return_likelihood_model(spark: SparkSession, tables_dir: str, as_of: datetim
     return models.return_likelihood_model(_p(spark, tables_dir), as_of)
 
 
+# --- changes between exports -----------------------------------------------------------
+
+def assignment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which organizer was responsible for whom and when, from the kept weekly exports."""
+    return history.assignment_history(T.load_table(spark, tables_dir, T.ASSIGNMENT_EXPORTS))
+
+
+def organizer_reassignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People whose organizers changed from one weekly export to the next."""
+    return history.organizer_reassignments(T.load_table(spark, tables_dir, T.ASSIGNMENT_EXPORTS))
+
+
+def signup_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New sign-ups and moved statuses of each morning's sheet export."""
+    return history.signup_change_log(T.load_participants(spark, tables_dir), T.load_sheet_rows(spark, tables_dir))
+
+
+def confirmation_outcomes(spark: SparkSession, tables_dir: str, taken_at: datetime = datetime(2026, 10, 1, 6, 30)) -> DataFrame:
+    """How shifts turned out, by the status they had before the day."""
+    return history.confirmation_outcomes(T.load_participants(spark, tables_dir), T.load_sheet_rows(spark, tables_dir), taken_at)
+
+
 # --- loads and sheet import -----------------------------------------------------------
 
 def import_signup_sheet(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

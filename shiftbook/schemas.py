@@ -24,6 +24,8 @@ ASSIGNMENTS = StructType([
     StructField("region", StringType()),
 ])
 
+ASSIGNMENT_EXPORTS = StructType([StructField("exported_on", DateType()), *ASSIGNMENTS.fields])
+
 OVERRIDES = StructType([
     StructField("organizer", StringType()),
     StructField("last_recruit", StringType()),
@@ -49,6 +51,7 @@ SHEET_TEXT_COLUMNS = [f.name for f in SHEET_ROWS.fields if f.name not in ("expor
 TABLE_SCHEMAS = {
     "event_participants": PARTICIPANTS,
     "region_assignment": ASSIGNMENTS,
+    "region_assignment_exports": ASSIGNMENT_EXPORTS,
     "organizer_overrides": OVERRIDES,
     "signup_sheet_rows": SHEET_ROWS,
 }

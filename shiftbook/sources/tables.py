@@ -16,6 +16,7 @@ from shiftbook.session import join_path
 
 PARTICIPANTS = "event_participants"
 ASSIGNMENTS = "region_assignment"
+ASSIGNMENT_EXPORTS = "region_assignment_exports"
 OVERRIDES = "organizer_overrides"
 SHEET_ROWS = "signup_sheet_rows"
 
