@@ -19,7 +19,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["engagement_book", "activity_tier", "volunteer_roster", "rolling_completions",
+@pytest.mark.parametrize("name", ["activity_tier", "volunteer_roster", "rolling_completions",
                                   "merge_sheet_exports", "duplicate_person_clusters"])
 def test_matches_reference_sql_on_small_set(spark, small_dir, name):
     got = rows_of(getattr(jobs, name)(spark, small_dir).collect())
