@@ -2,13 +2,20 @@
 
 An Aho-Corasick automaton over all pieces runs once over the text.  At each
 position it reports the pieces that end there, the longest first and the others by
-its output links, and each relaxes the best score of a segmentation that ends at
-this position.  The best segmentation is read backwards from the end.
+its output links, and each may extend a segmentation that ends where it begins.
+The segmentation of the whole text is read backwards from the end.
+
+In a unigram model the segmentation with the largest sum of scores is kept.  In a
+byte-pair model the scores give the order of merges.  There, just one of the pieces
+that end at a position is what merging the text up to there leaves last: the one
+that merges leave beside the last piece before it.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
+from collections import Counter
 from functools import lru_cache
 
 import ahocorasick
@@ -16,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 _SPACE = "▁"
 _CACHED_WORDS = 200_000
+_CACHED_PAIRS = 300_000
 
 
 class _Pieces(dict):
@@ -86,7 +94,9 @@ class _Pieces(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        words = text.split(" ")
+        if not text:
+            return b""
+        words = text.replace(_SPACE, " ").split(" ")
         if "" not in words:
             return b"".join([self[_SPACE + w] for w in words])
         parts, blanks = [], _SPACE  # of several blanks in a row, all stand before the next word
@@ -102,9 +112,116 @@ class _Pieces(dict):
         return out.decode(errors="replace")[1:]
 
 
+class _MergedPieces(_Pieces):
+    """The same for a byte-pair model, which merges neighbours into the piece with
+    the highest score, the leftmost of equal ones, until none is left to merge.
+
+    ``rank`` is the place of a piece in the order of merges and ``halves`` what it
+    is merged from.  Pieces that have no place of their own, such as runs of blanks
+    that share one score, are ``unordered``; words with one are merged step by step."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        scores = {piece: score for piece, (_, score, _) in self.automaton.items()}
+        self.ids = {piece: i for piece, (_, _, i) in self.automaton.items()}
+        self.score = {piece: score for piece, score in scores.items() if len(piece) > 1}
+        shared = Counter(self.score.values())
+        self.rank, self.halves, self.unordered = {}, {}, set()
+        self.automaton = ahocorasick.Automaton()
+        for piece in sorted(self.score, key=self.score.get, reverse=True):
+            self.automaton.add_word(piece, piece)
+            halves = next(((piece[:k], piece[k:]) for k in range(1, len(piece)) if self._is_merged(piece[:k]) and
+                           self._is_merged(piece[k:]) and self._stay_apart(piece[:k], piece[k:])), None)
+            if halves is None or shared[self.score[piece]] > 1:
+                self.unordered.add(piece)
+            else:
+                self.rank[piece], self.halves[piece] = len(self.rank), halves
+        self.automaton.make_automaton()
+        self.apart = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+
+    def _is_merged(self, part: str) -> bool:
+        return len(part) == 1 or part in self.rank
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merges leave these two side by side.  Their own merges are undone,
+        the latest first; the parts that then touch must not merge before it."""
+        rank, limit = self.rank, len(self.rank)
+        while True:
+            if rank.get(left + right, limit) < limit:
+                return False
+            a, b = rank.get(left, -1), rank.get(right, -1)
+            if a > b:
+                limit, left = a, self.halves[left][1]
+            elif b >= 0:  # of equal merges the left one comes first
+                limit, right = b + 1, self.halves[right][0]
+            else:
+                return True
+
+    def segment(self, text: str) -> list[int]:
+        if not self.automaton:
+            return self._ids(list(text))
+        ends_with = ["", *text]  # the last piece of the text up to each position
+        done, apart, unordered = 0, self.apart, self.unordered
+        for last, piece in self.automaton.iter(text):
+            if piece in unordered:
+                return self._ids(self._merge(text))
+            if last != done:
+                start = last + 1 - len(piece)
+                if not start or apart(ends_with[start], piece):
+                    ends_with[last + 1] = piece
+                    done = last
+        parts, at = [], len(text)
+        while at:
+            parts.append(ends_with[at])
+            at -= len(ends_with[at])
+        return self._ids(parts[::-1])
+
+    def _merge(self, text: str) -> list[str]:
+        parts, n = list(text), len(text)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < n:
+                both = parts[left] + parts[after[left]]
+                if both in self.score:
+                    heapq.heappush(waiting, (-self.score[both], left, both))
+
+        for left in range(n):
+            offer(left)
+        while waiting:
+            _, left, both = heapq.heappop(waiting)
+            right = after[left]
+            if not parts[left] or right == n or parts[left] + parts[right] != both:
+                continue  # one of the two has merged otherwise
+            parts[left], parts[right] = both, ""
+            after[left] = after[right]
+            if after[left] < n:
+                before[after[left]] = left
+            offer(before[left])
+            offer(left)
+        return [p for p in parts if p]
+
+    def _ids(self, parts: list[str]) -> list[int]:
+        ids = [self.ids.get(part) for part in parts]
+        if None not in ids:
+            return ids
+        ids = []
+        for part in parts:
+            if part in self.ids:
+                ids.append(self.ids[part])
+            elif self.byte_ids:
+                ids += [self.byte_ids[b] for b in part.encode()]
+            else:
+                ids.append(self.unknown)
+        return ids
+
+
 @lru_cache(maxsize=1)
 def _pieces(path: str) -> _Pieces:
-    return _Pieces(path)
+    with open(path, "rb") as file:
+        trained = sentencepiece_model_pb2.ModelProto.FromString(file.read()).trainer_spec
+    return _MergedPieces(path) if trained.model_type == trained.BPE else _Pieces(path)
 
 
 def _model(path: str | None) -> str:
@@ -112,12 +229,13 @@ def _model(path: str | None) -> str:
 
 
 def encode_pieces(docs: DataFrame, model_file: str | None = None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, the piece ids of the segmentation of the text (with a
-    blank put before it) whose piece scores have the largest sum.
+    """``docs`` with ``ids``, the piece ids that SentencePiece gives the text (with a
+    blank put before it): those left by the merges of a byte-pair model, or those
+    whose scores have the largest sum in a unigram model.
 
     A character that no piece has becomes its UTF-8 bytes, or the unknown id in a
     model without byte pieces.  Of equal sums, the segmentation whose last piece is
-    longest wins.  An empty text is the blank alone; a NULL text has no ids (NULL).
+    longest wins.  An empty text has an empty list, a NULL text no ids (NULL).
     A column ``ids`` is replaced.  ``model_file`` is by default
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
     path = _model(model_file)

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from shiftbook.llm.archives import fetch_record, label_repeats, read_archives, record_index, write_archives
@@ -128,14 +129,29 @@ def test_prefix_hashes_tell_equal_spans():
     assert likeness(fingerprint(text), fingerprint(text)) == 1 and fingerprint(None) == fingerprint("")
 
 
-def test_pieces_have_the_best_score_and_decode_exactly(spark):
-    pieces = _pieces(_model(None))
+def test_piece_ids_are_those_of_sentencepiece():
+    model, pieces = SentencePieceProcessor(model_file=_model(None)), _pieces(_model(None))
+    rng = random.Random(3)
+    made_up = ["".join(rng.choice("etaoinshrdlu  \n日é☃😀▁") for _ in range(rng.randint(0, 60))) for _ in range(2000)]
+    made_up += ["".join(rng.choices(list(pieces.score), k=4)) for _ in range(5000)]
+    for text in [*ODD[1:], "the cat and the unbelievable dog", " " * 47 + "x", "aaaa" * 50, *made_up]:
+        assert np.frombuffer(pieces.encode(text), np.int32).tolist() == model.encode(text), text
+
+
+def test_unigram_pieces_have_the_best_score(scratch):
+    words = [t.replace("\n", " ") for t in _texts(4, vocabulary=10) if t and t.strip()]
+    SentencePieceTrainer.train(sentence_iterator=iter(words), model_prefix=scratch + "/uni", model_type="unigram", vocab_size=300,
+                               hard_vocab_limit=False, byte_fallback=True, minloglevel=2)
+    pieces = _pieces(scratch + "/uni.model")
     score = {p: s for p, (_, s, _) in pieces.automaton.items()}
-    for word in ("▁hello", "▁▁▁world", "▁a", "▁unbelievable"):
+    for word in ("▁aabbc", "▁a", "▁ddejjj", "▁hhi"):
         best = [0.0]
         for end in range(1, len(word) + 1):
             best.append(max(best[k] + score.get(word[k:end], -1e12) for k in range(end)))
         assert sum(score[pieces.text[i]] for i in pieces.segment(word)) == pytest.approx(best[-1])
+
+
+def test_pieces_decode_exactly(spark):
     rows = decode_pieces(encode_pieces(_frame(spark, [*ODD, "  two  blanks ", "tab\tand\nline"]))).collect()
     assert all(r.decoded == r.text for r in rows)
 
