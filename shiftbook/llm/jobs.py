@@ -10,7 +10,7 @@ from shiftbook.llm.archives import label_repeats, read_archives, write_archives
 from shiftbook.llm.dialogues import rotate_perspectives
 from shiftbook.llm.languages import fit_languages, identify_languages
 from shiftbook.llm.packing import pack_sequences, token_pieces
-from shiftbook.llm.pieces import encode_pieces
+from shiftbook.llm.pieces import decode_pieces, encode_pieces
 from shiftbook.llm.quality import fit_quality, score_quality
 from shiftbook.llm.repeated_passages import cut_repeats
 from shiftbook.llm.similar_sets import similar_documents
@@ -77,8 +77,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every document."""
-    return encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "ids")
+    """SentencePiece ids of every document, and a digest of the text decoded from them."""
+    encoded = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return decode_pieces(encoded).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:

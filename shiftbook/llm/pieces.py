@@ -50,7 +50,6 @@ class _Pieces(dict):
                 lowest = min(lowest, model.get_score(i))
         self.automaton.make_automaton()
         self.unknown, self.unknown_score = model.unk_id(), lowest - 10.0
-        self.bytes = {i: b for b, i in self.byte_ids.items()}
 
     def segment(self, text: str) -> list[int]:
         n = len(text)
@@ -107,10 +106,6 @@ class _Pieces(dict):
             blanks += _SPACE
         return b"".join(parts) + (self[blanks[1:]] if len(blanks) > 1 else b"")
 
-    def decode(self, ids: list[int]) -> str:
-        out = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.text[i].replace(_SPACE, " ").encode() for i in ids)
-        return out.decode(errors="replace")[1:]
-
 
 class _MergedPieces(_Pieces):
     """The same for a byte-pair model, which merges neighbours into the piece with
@@ -224,6 +219,14 @@ def _pieces(path: str) -> _Pieces:
     return _MergedPieces(path) if trained.model_type == trained.BPE else _Pieces(path)
 
 
+@lru_cache(maxsize=1)
+def _spelled(path: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    model = SentencePieceProcessor(model_file=path)
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
+
+
 def _model(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -256,6 +259,10 @@ def decode_pieces(docs: DataFrame, model_file: str | None = None, ids_col: str =
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else _pieces(path).decode(ids) for ids in column.to_pylist()], pa.string())
+        spelled, texts = _spelled(path), []
+        for ids in column:  # one row at a time, as a list of all ids is many times larger than the column
+            text = b"".join([spelled[i] for i in ids.values.to_numpy(zero_copy_only=False).tolist()]) if ids.is_valid else None
+            texts.append(None if text is None else text.decode(errors="replace")[1:])
+        return pa.array(texts, pa.string())
 
     return docs.withColumn("decoded", decode.asNondeterministic()(ids_col))

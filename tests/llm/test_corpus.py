@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from shiftbook.llm.archives import fetch_record, label_repeats, read_archives, record_index, write_archives
 from shiftbook.llm.dialogues import rotate_perspectives
 from shiftbook.llm.fingerprints import PrefixHashes, fingerprint, likeness
+from shiftbook.llm.jobs import encoded_pieces
 from shiftbook.llm.languages import fit_languages, identify_languages
 from shiftbook.llm.packing import _word_ids, pack_sequences, plan_sequences, token_ids, token_pieces
 from shiftbook.llm.pieces import _model, _pieces, decode_pieces, encode_pieces
@@ -156,6 +157,12 @@ def test_pieces_decode_exactly(spark):
     assert all(r.decoded == r.text for r in rows)
 
 
+def test_encoded_documents_decode_to_their_text(spark, small_dir):
+    texts = spark.read.parquet(small_dir + "/documents.parquet").select("doc_id", F.sha2("text", 256).alias("sha256"))
+    decoded = encoded_pieces(spark, small_dir).join(texts, "doc_id")
+    assert decoded.count() == texts.count() and decoded.where("not decoded_sha256 <=> sha256").count() == 0
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/b c", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é" * 5000), (None, "u", "x")]
     write_archives(label_repeats(spark.createDataFrame(pages, "page_id long, url string, html string")), scratch + "/w", frame_bytes=200)
