@@ -4,7 +4,8 @@ Rows hand in (row id, position, 64-bit key) triples, packed by slice: a slice's
 keys are dealt to buckets, so equal keys of the whole corpus meet in one bucket.
 Within a slice only the first occurrence of a key is sent; the others are known
 to be repeats at once.  A key that a third of all rows share therefore costs its
-bucket one entry for each slice and not one for each row.
+bucket one entry for each slice and not one for each row.  The known repeats meet
+no other keys and are dealt by their row id, so copies of one text spread out.
 """
 
 from __future__ import annotations
@@ -45,6 +46,18 @@ def _first_and_later(rows: np.ndarray, places: np.ndarray, keys: np.ndarray) ->
     return first, (rows != rows[head]) | (places != places[head])
 
 
+def _home(rows: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket where all repeats of a row id are gathered."""
+    return (mixed(rows.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+
+
+def _dealt(entries: np.ndarray, came: np.ndarray, bucket: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each bucket with its entries as they came, which packs well."""
+    order = np.lexsort((came, bucket))
+    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+    return [(int(bucket[p[0]]), entries[p]) for p in parts if len(p)]
+
+
 def pack(rows: np.ndarray, places: np.ndarray, keys: np.ndarray, deal: np.ndarray, buckets: int,
          report_first: bool) -> Iterator[pa.RecordBatch]:
     """Packed rows of one slice.  ``deal`` is a second hash that picks the bucket."""
@@ -56,13 +69,9 @@ def pack(rows: np.ndarray, places: np.ndarray, keys: np.ndarray, deal: np.ndarra
     again = np.zeros(len(keys), bool)
     again[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))[later]] = True
     bucket = (deal % np.uint64(buckets)).astype(np.int32)
-    sent = np.flatnonzero(first)
-    sent = sent[np.lexsort((order[sent], bucket[sent]))]  # as they came, which packs well
-    cuts = np.flatnonzero(np.r_[True, np.diff(bucket[sent]) != 0])
-    parts = [(int(bucket[p[0]]), False, p) for p in np.split(sent, cuts[1:])]
-    repeated = np.flatnonzero(later)
-    if len(repeated):
-        parts.append((int(bucket[repeated[0]]), True, repeated))
+    sent, repeated = np.flatnonzero(first), np.flatnonzero(later)
+    parts = [(b, False, p) for b, p in _dealt(sent, order[sent], bucket[sent])]
+    parts += [(b, True, p) for b, p in _dealt(repeated, order[repeated], _home(rows[repeated], buckets))]
     yield pa.RecordBatch.from_arrays(
         [pa.array([b for b, _, _ in parts], pa.int32()), pa.array([k for _, k, _ in parts]),
          pa.array([rows[p].tobytes() for _, _, p in parts], pa.binary()),
@@ -110,7 +119,7 @@ def repeats(packed: DataFrame, buckets: int, report_first: bool, answer: Callabl
         found = np.sort(order[found])
         known_rows, known_places = _unpacked(known)
         rows, places = np.r_[rows[found], known_rows], np.r_[places[found], known_places]
-        home = (mixed(rows.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        home = _home(rows, buckets)
         order = np.argsort(home, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
             if len(part):

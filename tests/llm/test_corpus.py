@@ -16,12 +16,14 @@ from shiftbook.llm.dialogues import rotate_perspectives
 from shiftbook.llm.fingerprints import PrefixHashes, fingerprint, likeness
 from shiftbook.llm.jobs import encoded_pieces
 from shiftbook.llm.languages import fit_languages, identify_languages
+from shiftbook.llm.occurrences import pack
 from shiftbook.llm.packing import _word_ids, pack_sequences, plan_sequences, token_ids, token_pieces
 from shiftbook.llm.pieces import _model, _pieces, decode_pieces, encode_pieces
 from shiftbook.llm.quality import fit_quality, score_quality
 from shiftbook.llm.repeated_passages import cut_repeats
 from shiftbook.llm.similar_sets import similar_documents
 from shiftbook.llm.text_rules import judge_texts
+from shiftbook.llm.texts import mixed
 
 ODD = [None, "", " \n\t ", "one", "Ünï cödé   日本 \x85 x", "a a a a a a a a", "word " * 3000]
 SCHEMA = "doc_id long, text string, score string, _id int, places int"
@@ -87,6 +89,17 @@ def test_similar_documents_match_brute_force(spark):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_copies_of_one_text_spread_over_the_buckets():
+    rng, copied, held = np.random.default_rng(2), np.arange(1, 301, dtype=np.uint64), np.zeros(16, int)
+    for k in range(20):  # in each slice a third of the rows are the same text
+        keys = np.concatenate([copied if i % 3 == 0 else rng.integers(1000, 1 << 62, 300, np.uint64) for i in range(60)])
+        rows, places = np.repeat(np.arange(60) + 60 * k, 300), np.tile(np.arange(300), 60)
+        for batch in pack(rows, places, keys, mixed(keys), 16, True):
+            for bucket, known, packed in zip(*(batch[n].to_pylist() for n in ("bucket", "known", "rows")), strict=True):
+                held[bucket] += known * len(packed) // 8
+    assert held.sum() == 20 * 19 * 300 and held.max() < 3 * held.mean()
+
+
 def test_token_ids_are_the_tokenizers():
     import os
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
