@@ -7,6 +7,11 @@ spans are equal and, by binary search, how far two texts agree.
 A fingerprint keeps the length and hash of a text, and the hashes of the prefixes
 and suffixes at lengths that grow by a constant factor.  Two fingerprints thus
 tell how much of the texts agrees from the start and from the end.
+
+For what agrees between edits, the text is also cut into spans where the hash of
+the last few characters says so.  The same passage is cut alike in every text, so
+an edit changes only the spans around it.  A fingerprint keeps the spans with the
+smallest hashes, a sample that two texts choose alike.
 """
 
 from __future__ import annotations
@@ -18,11 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.llm.texts import mixed
+
 _PRIME = (1 << 31) - 1
 _BASES = (1_103_515_245, 1_566_083_941)
 #: Lengths of prefixes and suffixes: from 8 on they grow by the cube root of two.
 _LENGTHS = np.r_[1, 2, 4, np.round(2.0 ** (np.arange(9, 3 * 40) / 3)).astype(np.int64)]
 
+#: Characters that decide on a border, and characters in a span on average.
+_BORDER, _SPAN = 8, 32
+#: Spans kept in a fingerprint.
+_KEPT_SPANS = 64
+
 
 @cache
 def _tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,22 +79,42 @@ class PrefixHashes:
         return low
 
 
+def _kept_spans(hashes: PrefixHashes) -> np.ndarray:
+    """The smallest hashes of the text's spans, in order.  A span includes the
+    characters that decided on its beginning, so none is too short to tell texts apart."""
+    ends = np.arange(_BORDER, hashes.size + 1)
+    borders = ends[mixed(hashes.spans(ends - _BORDER, ends)) % np.uint64(_SPAN) == 0]
+    borders = np.unique(np.r_[0, borders, hashes.size])
+    spans = hashes.spans(np.maximum(borders[:-1] - _BORDER, 0), borders[1:])
+    return np.unique(mixed(spans) >> np.uint64(32))[:_KEPT_SPANS]
+
+
 def fingerprint(text: str | None) -> str:
-    """Length, hash, prefix hashes and suffix hashes of a text, in hexadecimal."""
+    """Length, hash, prefix and suffix hashes and kept spans of a text, in hexadecimal."""
     one = PrefixHashes(text or "")
     n = one.size
     whole = int(one.spans(0, n)) << 31 | int(PrefixHashes(text or "", _BASES[1]).spans(0, n))
     lengths = _LENGTHS[_LENGTHS <= n]
     ends = np.r_[one.spans(np.zeros_like(lengths), lengths), one.spans(n - lengths, np.full_like(lengths, n))]
-    return f"{n:x}:{whole:016x}:{ends.astype('>u4').tobytes().hex()}"
+    return f"{n:x}:{whole:016x}:{ends.astype('>u4').tobytes().hex()}:{_kept_spans(one).astype('>u4').tobytes().hex()}"
+
+
+def _shared_spans(one: np.ndarray, other: np.ndarray) -> float:
+    """The share of spans in common, of the text that has more of them.  Only hashes
+    up to where both samples are complete are compared."""
+    limit = min((int(s[-1]) for s in (one, other) if len(s) == _KEPT_SPANS), default=1 << 32)
+    one, other = one[one <= limit], other[other <= limit]
+    return len(np.intersect1d(one, other, assume_unique=True)) / max(len(one), len(other), 1)
 
 
 def likeness(one: str, other: str) -> float:
-    """The share of the longer text that agrees from both ends, as far as two
-    fingerprints tell; 1 for equal texts."""
+    """The share of the longer text that the other has too, as far as two
+    fingerprints tell; 1 for equal texts.  It is the larger of what agrees from both
+    ends and of the share of common spans, wherever they lie."""
     if one == other:
         return 1.0
-    (n, _, a), (m, _, b) = one.split(":"), other.split(":")
+    (n, _, a, spans), (m, _, b, other_spans) = one.split(":"), other.split(":")
+    common = _shared_spans(*(np.frombuffer(bytes.fromhex(x), ">u4") for x in (spans, other_spans)))
     a, b = (np.frombuffer(bytes.fromhex(x), ">u4").reshape(2, -1) for x in (a, b))
     shared = min(a.shape[1], b.shape[1])
     agree = 0
@@ -95,7 +127,7 @@ def likeness(one: str, other: str) -> float:
             else:
                 high = middle - 1
         agree += int(_LENGTHS[low - 1]) if low else 0
-    return min(agree, int(n, 16), int(m, 16)) / max(int(n, 16), int(m, 16), 1)
+    return max(common, min(agree, int(n, 16), int(m, 16)) / max(int(n, 16), int(m, 16), 1))
 
 
 def fingerprint_texts(docs: DataFrame, columns: dict[str, str]) -> DataFrame:

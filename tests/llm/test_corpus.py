@@ -143,6 +143,16 @@ def test_prefix_hashes_tell_equal_spans():
     assert likeness(fingerprint(text), fingerprint(text)) == 1 and fingerprint(None) == fingerprint("")
 
 
+def test_likeness_counts_what_agrees_between_edits():
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(900)]
+    for n in (200, 500):
+        one = words[:n]
+        edited = ["first", *one[1:n // 2], "middle", *one[n // 2 + 1:-1], "last"]
+        assert likeness(fingerprint(" ".join(one)), fingerprint(" ".join(edited))) > 0.8
+        assert likeness(fingerprint(" ".join(one)), fingerprint(" ".join(words[-n:]))) < 0.1 + max(0, 2 * n - 900) / n
+
+
 def test_piece_ids_are_those_of_sentencepiece():
     model, pieces = SentencePieceProcessor(model_file=_model(None)), _pieces(_model(None))
     rng = random.Random(3)
