@@ -5,10 +5,10 @@ pair shares at least t of either set, which is used three times:
 
 1. Only a document with t of its shingles in other documents can have a link.
    Every shingle is counted; most documents are done after that.
-2. The others are partitioned into groups of similar documents.  The token-group
-   matrix holds which shingles occur in a group; a document that could link into
-   a group has one of its 1 - t rarest shingles there, so only groups that share
-   such an entry are held against each other.
+2. The others are partitioned into groups of similar documents.  Of two
+   documents that link, the 1 - t rarest shingles of each have one in common.  The
+   token-group matrix holds these shingles of a group's documents, and only groups
+   that share such an entry are held against each other.
 3. Two groups are opened together and their documents compared exactly.  Links
    that connect nothing new are left out, so a group of alike documents returns
    a tree and not all pairs.
