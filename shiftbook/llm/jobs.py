@@ -10,6 +10,7 @@ from shiftbook.llm.archives import label_repeats, read_archives, write_archives
 from shiftbook.llm.dialogues import rotate_perspectives
 from shiftbook.llm.languages import fit_languages, identify_languages
 from shiftbook.llm.packing import pack_sequences, token_pieces
+from shiftbook.llm.personal_data import KINDS, find_personal_data, fit_personal_data
 from shiftbook.llm.pieces import decode_pieces, encode_pieces
 from shiftbook.llm.quality import fit_quality, score_quality
 from shiftbook.llm.repeated_passages import cut_repeats
@@ -85,3 +86,17 @@ def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation from the view of each participant, turn by turn."""
     return rotate_perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: what fixed patterns find, and all of it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    # Each text is searched once: without this, every column below would search again.
+    found = find_personal_data(docs, fit_personal_data(docs)).select("doc_id", F.explode(F.array("spans")).alias("spans"))
+    usual = F.filter("spans", lambda s: s["pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+                        F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
