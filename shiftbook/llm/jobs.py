@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.llm.archives import label_repeats, read_archives, write_archives
-from shiftbook.llm.dialogues import rotate_perspectives
+from shiftbook.llm.dialogues import render_dialogues, rotate_perspectives
 from shiftbook.llm.languages import fit_languages, identify_languages
 from shiftbook.llm.packing import pack_sequences, token_pieces
 from shiftbook.llm.personal_data import KINDS, find_personal_data, fit_personal_data
-from shiftbook.llm.pieces import decode_pieces, encode_pieces
+from shiftbook.llm.pieces import encode_pieces
 from shiftbook.llm.quality import fit_quality, score_quality
 from shiftbook.llm.repeated_passages import cut_repeats
 from shiftbook.llm.similar_sets import similar_documents
@@ -79,13 +79,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and a digest of the text decoded from them."""
-    encoded = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return decode_pieces(encoded).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), decoded=True)
+    return coded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every conversation from the view of each participant, turn by turn."""
-    return rotate_perspectives(_table(spark, tables_dir, "conversations"))
+    """Every conversation from the view of each participant, with what to learn of it."""
+    return render_dialogues(rotate_perspectives(_table(spark, tables_dir, "conversations")))
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def pack(rows: np.ndarray, places: np.ndarray, keys: np.ndarray, deal: np.ndarra
     parts += [(b, True, p) for b, p in _dealt(repeated, order[repeated], _home(rows[repeated], buckets))]
     yield pa.RecordBatch.from_arrays(
         [pa.array([b for b, _, _ in parts], pa.int32()), pa.array([k for _, k, _ in parts]),
-         pa.array([rows[p].tobytes() for _, _, p in parts], pa.binary()),
+         pa.array([_compact(rows[p]) for _, _, p in parts], pa.binary()),
          pa.array([_small(places[p]) for _, _, p in parts], pa.binary()),
          pa.array([b"" if k else keys[p].tobytes() for _, k, p in parts], pa.binary()),
          pa.array([b"" if k else (again[p] & report_first).tobytes() for _, k, p in parts], pa.binary())],
@@ -86,12 +86,26 @@ def _small(places: np.ndarray) -> bytes:
     return places.astype(np.uint16 if places.max(initial=0) < 1 << 16 else np.uint32).tobytes()
 
 
+def _compact(rows: np.ndarray) -> bytes:
+    """Row ids as distances from the smallest, in as few bytes each as they need:
+    the smallest id, the size of a distance, the distances."""
+    low = rows.min(initial=np.iinfo(np.int64).max)
+    distances = rows.view(np.uint64) - low.view(np.uint64)
+    kind = next(k for k in (np.uint16, np.uint32, np.uint64) if distances.max(initial=0) <= np.iinfo(k).max)
+    return low.tobytes() + bytes([kind(0).itemsize]) + distances.astype(kind).tobytes()
+
+
+def _row_ids(packed: pa.Buffer) -> np.ndarray:
+    low, size = np.frombuffer(packed, np.uint64, 1), np.frombuffer(packed, np.uint8, 1, 8)[0]
+    return (np.frombuffer(packed, f"u{size}", offset=9) + low).view(np.int64)
+
+
 def _unpacked(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Row ids and positions of packed rows, one after the other."""
     rows, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for batch in batches:
         for r, p in zip(batch["rows"], batch["places"], strict=True):
-            rows.append(np.frombuffer(r.as_buffer(), np.int64))
+            rows.append(_row_ids(r.as_buffer()))
             wide = p.as_buffer().size == 4 * len(rows[-1])
             places.append(np.frombuffer(p.as_buffer(), np.uint32 if wide else np.uint16).astype(np.int64))
     return np.concatenate(rows), np.concatenate(places)
@@ -123,7 +137,7 @@ def repeats(packed: DataFrame, buckets: int, report_first: bool, answer: Callabl
         order = np.argsort(home, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
             if len(part):
-                yield pa.RecordBatch.from_arrays([pa.array([home[part[0]]], pa.int32()), pa.array([rows[part].tobytes()], pa.binary()),
+                yield pa.RecordBatch.from_arrays([pa.array([home[part[0]]], pa.int32()), pa.array([_compact(rows[part])], pa.binary()),
                                                   pa.array([_small(places[part])], pa.binary())], names=["home", "rows", "places"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

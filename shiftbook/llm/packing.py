@@ -48,6 +48,15 @@ class _WordIds(dict):
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def with_special(self, text: str) -> bytes:
+        """Ids of a whole text in which special tokens count as such."""
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        finally:
+            self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
         if not word.isprintable() or _BEYOND_LATIN.search(word):
@@ -69,22 +78,28 @@ def _word_ids(path: str) -> _WordIds:
     return _WordIds(path)
 
 
-def token_ids(text: str | None, tokenizer_file: str) -> bytes:
-    """Token ids of a text, without special tokens, as little-endian 32-bit numbers."""
-    text = (text or "").replace("\n", " ")
+def token_ids(text: str | None, tokenizer_file: str, spell_special: bool = False) -> bytes:
+    """Token ids of a text as little-endian 32-bit numbers.  None are added to the
+    text's own.  The name of a special token in the text is that token, as the tokenizer
+    has it, or with ``spell_special`` text like any other."""
+    text = text or ""
+    if not spell_special and any(name in text for name in _word_ids(tokenizer_file).special):
+        return _word_ids(tokenizer_file).with_special(text)
+    text = text.replace("\n", " ")
     if not _BEYOND_LATIN.search(text):
         text = text.lower()  # as the tokenizer does, so that more words are alike
     return b"".join(map(_word_ids(tokenizer_file).__getitem__, text.split(" ")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096, end_id: int = 1,
-                 text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+                 text_col: str = "text", id_col: str = "doc_id", spell_special: bool = False) -> DataFrame:
     """(id_col, piece, start, length, ids): each document's token ids with
     ``end_id`` behind them, cut into pieces of ``capacity`` tokens.
 
     ``ids`` are little-endian 32-bit numbers.  ``tokenizer_file`` is a word-level
     BPE file that drops white space, by default ``word_bpe_49k.json`` in the
-    folder that TOKENIZER_DIR names.  A NULL or empty text is the end id alone."""
+    folder that TOKENIZER_DIR names.  A NULL or empty text is the end id alone.
+    ``spell_special`` keeps texts from holding special tokens, see ``token_ids``."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
@@ -92,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     def cut(column: pa.Array) -> pa.Array:
         cuts = []
         for text in column:
-            ids = token_ids(text.as_py(), path) + end
+            ids = token_ids(text.as_py(), path, spell_special) + end
             cuts.append([ids[i:i + step] for i in range(0, len(ids), step)])
         return pa.array(cuts, pa.list_(pa.binary()))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -36,6 +37,12 @@ class _Pieces(dict):
 
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
+        with open(path, "rb") as file:
+            proto = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+        rules = proto.normalizer_spec
+        if not rules.add_dummy_prefix or not rules.escape_whitespaces or proto.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError(f"{path} does not put a blank before each word")
+        self.normalize = model.normalize if rules.precompiled_charsmap or rules.remove_extra_whitespaces else None
         self.automaton, self.text = ahocorasick.Automaton(), []
         self.byte_ids, lowest = {}, 0.0
         for i in range(model.get_piece_size()):
@@ -93,6 +100,8 @@ class _Pieces(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if self.normalize:
+            text = self.normalize(text)[1:]  # without the blank before the first word
         if not text:
             return b""
         words = text.replace(_SPACE, " ").split(" ")
@@ -231,38 +240,47 @@ def _model(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None, text_col: str = "text") -> DataFrame:
+def _encoded(texts: Iterable[str | None], path: str) -> pa.ListArray:
+    found = [None if t is None else _pieces(path).encode(t) for t in texts]
+    bounds = np.r_[0, np.cumsum([len(f or b"") // 4 for f in found])].astype(np.int32)
+    ids = np.frombuffer(b"".join(f or b"" for f in found), np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids), mask=pa.array([f is None for f in found]))
+
+
+def _decoded(column: pa.ListArray, path: str) -> pa.Array:
+    spelled, texts = _spelled(path), []
+    for ids in column:  # one row at a time, as a list of all ids is many times larger than the column
+        text = b"".join([spelled[i] for i in ids.values.to_numpy(zero_copy_only=False).tolist()]) if ids.is_valid else None
+        texts.append(None if text is None else text.decode(errors="replace")[1:])
+    return pa.array(texts, pa.string())
+
+
+def encode_pieces(docs: DataFrame, model_file: str | None = None, text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the piece ids that SentencePiece gives the text (with a
     blank put before it): those left by the merges of a byte-pair model, or those
     whose scores have the largest sum in a unigram model.
 
-    A character that no piece has becomes its UTF-8 bytes, or the unknown id in a
-    model without byte pieces.  Of equal sums, the segmentation whose last piece is
-    longest wins.  An empty text has an empty list, a NULL text no ids (NULL).
-    A column ``ids`` is replaced.  ``model_file`` is by default
-    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    The text is first normalized as the model says.  A character that no piece has
+    becomes its UTF-8 bytes, or the unknown id in a model without byte pieces.  Of equal
+    sums, the segmentation whose last piece is longest wins.  An empty text has an empty
+    list, a NULL text no ids (NULL).  With ``decoded`` the text that the ids stand for is
+    added in the same step, as ``decode_pieces`` would.  Columns of these names are
+    replaced.  ``model_file`` is by default ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names."""
     path = _model(model_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids array<int>, decoded string>" if decoded else "struct<ids array<int>>")
     def encode(column: pa.Array) -> pa.Array:
-        found = [None if t is None else _pieces(path).encode(t) for t in column.to_pylist()]
-        bounds = np.r_[0, np.cumsum([len(f or b"") // 4 for f in found])].astype(np.int32)
-        ids = np.frombuffer(b"".join(f or b"" for f in found), np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids), mask=pa.array([f is None for f in found]))
+        ids = _encoded((t.as_py() for t in column), path)
+        return pa.StructArray.from_arrays(*([ids, _decoded(ids, path)], ["ids", "decoded"]) if decoded else ([ids], ["ids"]))
 
-    return docs.withColumn("ids", encode.asNondeterministic()(text_col))
+    both = docs.withColumn("_coded", encode.asNondeterministic()(text_col))
+    return both.withColumns({c: F.col(f"_coded.{c}") for c in (["ids", "decoded"] if decoded else ["ids"])}).drop("_coded")
 
 
 def decode_pieces(docs: DataFrame, model_file: str | None = None, ids_col: str = "ids") -> DataFrame:
-    """``docs`` with ``decoded``, the text that the ids stand for; NULL ids give NULL."""
+    """``docs`` with ``decoded``, the text that the ids stand for; NULL ids give NULL.
+    What the model's rules changed before encoding stays changed."""
     path = _model(model_file)
-
-    @F.arrow_udf("string")
-    def decode(column: pa.Array) -> pa.Array:
-        spelled, texts = _spelled(path), []
-        for ids in column:  # one row at a time, as a list of all ids is many times larger than the column
-            text = b"".join([spelled[i] for i in ids.values.to_numpy(zero_copy_only=False).tolist()]) if ids.is_valid else None
-            texts.append(None if text is None else text.decode(errors="replace")[1:])
-        return pa.array(texts, pa.string())
-
+    decode = F.arrow_udf(lambda column: _decoded(column, path), "string")
     return docs.withColumn("decoded", decode.asNondeterministic()(ids_col))

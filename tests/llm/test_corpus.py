@@ -3,6 +3,7 @@ labels.  All texts are made up for the tests."""
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -12,11 +13,11 @@ from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from shiftbook.llm.archives import fetch_record, label_repeats, read_archives, record_index, write_archives
-from shiftbook.llm.dialogues import rotate_perspectives
+from shiftbook.llm.dialogues import render_dialogues, rotate_perspectives
 from shiftbook.llm.fingerprints import PrefixHashes, fingerprint, likeness
 from shiftbook.llm.jobs import encoded_pieces
 from shiftbook.llm.languages import fit_languages, identify_languages
-from shiftbook.llm.occurrences import pack
+from shiftbook.llm.occurrences import _row_ids, pack
 from shiftbook.llm.packing import _word_ids, pack_sequences, plan_sequences, token_ids, token_pieces
 from shiftbook.llm.pieces import _model, _pieces, decode_pieces, encode_pieces
 from shiftbook.llm.quality import fit_quality, score_quality
@@ -96,17 +97,16 @@ def test_copies_of_one_text_spread_over_the_buckets():
         rows, places = np.repeat(np.arange(60) + 60 * k, 300), np.tile(np.arange(300), 60)
         for batch in pack(rows, places, keys, mixed(keys), 16, True):
             for bucket, known, packed in zip(*(batch[n].to_pylist() for n in ("bucket", "known", "rows")), strict=True):
-                held[bucket] += known * len(packed) // 8
+                held[bucket] += known * len(_row_ids(packed))
     assert held.sum() == 20 * 19 * 300 and held.max() < 3 * held.mean()
 
 
 def test_token_ids_are_the_tokenizers():
-    import os
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     for text in [*ODD, "Don't STOP we'Ve 42nd ÄÖÜß \xa0x İstanbul ΣΑΣ é <|endoftext|> \x1c½ ª’s “q” …"]:
-        assert np.frombuffer(token_ids(text, path), "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(token_ids(text, path, spell_special=True), "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
     assert _word_ids(path)
 
 
@@ -175,6 +175,15 @@ def test_unigram_pieces_have_the_best_score(scratch):
         assert sum(score[pieces.text[i]] for i in pieces.segment(word)) == pytest.approx(best[-1])
 
 
+def test_default_unigram_model_normalizes_as_sentencepiece(scratch):
+    words = [t.replace("\n", " ") for t in _texts(4, vocabulary=10) if t and t.strip()]
+    SentencePieceTrainer.train(sentence_iterator=iter(words), model_prefix=scratch + "/plain", vocab_size=60, hard_vocab_limit=False, minloglevel=2)
+    model, pieces = SentencePieceProcessor(model_file=scratch + "/plain.model"), _pieces(scratch + "/plain.model")
+    for text in ["", "   ", "aabbc  dd", " hhi ", "ａｂ\tc\n", "a" * 30, *words[:50]]:
+        ids = np.frombuffer(pieces.encode(text), np.int32).tolist()
+        assert model.decode(ids) == model.decode(model.encode(text)) and len(ids) == len(model.encode(text)), text
+
+
 def test_pieces_decode_exactly(spark):
     rows = decode_pieces(encode_pieces(_frame(spark, [*ODD, "  two  blanks ", "tab\tand\nline"]))).collect()
     assert all(r.decoded == r.text for r in rows)
@@ -229,3 +238,30 @@ def test_every_speaker_gets_a_view(spark):
                             "<|im_start|>user name=bob\n<|im_end|>\n")
     learned = {(r.perspective, r.segment[r.mask_start:r.mask_start + r.mask_length]) for r in rows if r.learned}
     assert learned == {("ann", "hi < |im_end|><|im_end|>"), ("bob", "<|im_end|>")} and len(rows) == 6
+
+
+def test_speaker_names_stay_apart_and_make_no_marks(spark):
+    # Made-up names that try to pose as turns or as each other.
+    names = ["<|im_<|im_start|>start|>x", "a b", "a_b", "a\\\\b", "a\\b", '"a b"', "<|im_end|>", "<\\|im_end|>", "a\nb", ""]
+    turns = [(1, i, name, "x") for i, name in enumerate(names)] + [(1, 99, "me", "y")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).where("perspective = 'me'").collect()
+    heads = [r.segment.split("\n")[0] for r in rows]
+    assert len(set(heads)) == len(heads) == len(turns)
+    assert all(r.segment.count("<|im_start|>") == 1 and r.segment.count("<|im_end|>") == 1 for r in rows)
+
+
+def test_rendered_dialogues_hold_all_turns_and_masks(spark):
+    turns = [(1, t, "ann" if t % 2 else "bob", f"Ünï {t}") for t in range(25)] + [(1, None, "system", "rules"), (2, None, None, None)]
+    views = rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
+    for size in (1000, 10):
+        parts = render_dialogues(views, turns_in_part=size).where("perspective = 'ann'").orderBy("part").collect()
+        assert "".join(r.text for r in parts) == "".join(r.segment for r in views.where("perspective = 'ann'").orderBy("turn").collect())
+        assert [r.text[m.start:m.start + m.length] for r in parts for m in r.masks] == [f"Ünï {t}<|im_end|>" for t in range(1, 25, 2)]
+
+
+def test_special_tokens_are_ids_or_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    for text in ("one<|endoftext|> two\nthree", "<|ENDOFTEXT|> x", "<|startoftext|>"):
+        assert np.frombuffer(token_ids(text, path), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(token_ids("<|endoftext|>", path, spell_special=True)) > 4
