@@ -2,17 +2,19 @@
 
 ``tables_dir`` holds one Parquet dataset per input table
 (``event_participants``, ``region_assignment``, ``organizer_overrides``,
-``signup_sheet_rows``).  The clock defaults to the morning export the data
+``signup_sheet_rows``), or is ``catalog:<schema>``.  The clock defaults to the morning export the data
 describes (``SNAPSHOT_AS_OF``); pass ``as_of`` for any other run.  Jobs that
 write tables put them under ``out_root`` or the folder that the setting
 ``spark.shiftbook.home`` names, where each table and stream has one fixed place:
-a later run replaces the table or resumes the stream, and jobs read the merged
-sign-ups from there.  Without either they write to a fresh folder.
+a later run replaces the table or resumes the stream.  Jobs then read the sign-ups
+and assignments loaded there, unless ``tables_dir`` has got a newer export since.
+Without either they write to a fresh folder.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +26,45 @@ from shiftbook.operators import features, filters, sorting
 from shiftbook.operators import organizer as organizer_ops
 from shiftbook.operators import tiers as tier_ops
 from shiftbook.plans import activity, book, clusters, history, models, quality, reports, sketches
-from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, SNAPSHOT_AS_OF, Rules
+from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, EXPORT_PULLED_AT, SNAPSHOT_AS_OF, Rules
 from shiftbook.schemas import ASSIGNMENTS, BOOK_COLUMNS, PARTICIPANTS, STATUS_COLUMNS
 from shiftbook.session import home_dir, join_path, new_run_dir
-from shiftbook.sources import loads, snapshots
+from shiftbook.sources import loads, signups, snapshots
 from shiftbook.sources import tables as T
 from shiftbook.streaming import jobs as streams
 
 
-def _p(spark, d):
-    """The sign-ups as last merged into the home folder, else as delivered."""
+def _store(spark, d):
+    """Where the home folder keeps what was loaded from ``d``, or None without one."""
     home = home_dir(spark)
-    merged = home and snapshots.current_version_path(spark, join_path(home, "event_participants"))
-    return T.read_parquet(spark, merged, PARTICIPANTS) if merged else T.load_participants(spark, d)
+    return join_path(home, f"from-{crc32(d.rstrip('/').encode()):08x}") if home and not d.startswith(T.CATALOG) else None
+
+
+def _p(spark, d):
+    """The stored sign-ups if they began with the export that ``d`` holds now, else that export."""
+    store = _store(spark, d)
+    in_use = store and signups.export_in_use(spark, store)
+    if in_use and in_use[1] == signups.delivery_of(spark, T.table_path(d, T.PARTICIPANTS)):
+        return signups.stored_signups(spark, store)
+    return T.load_participants(spark, d)
 
 
 def _a(spark, d):
+    """The loaded assignments if they are those that ``d`` holds now, else these."""
+    store = _store(spark, d)
+    loaded = store and snapshots.current_version_path(spark, join_path(store, T.ASSIGNMENTS))
+    if loaded and loaded.endswith(signups.delivery_of(spark, T.table_path(d, T.ASSIGNMENTS))):
+        return T.read_parquet(spark, loaded, ASSIGNMENTS)
     return T.load_assignments(spark, d)
 
 
+def _merged(spark, d, root, pulled_at):
+    """The sign-ups of ``d`` with its sheet exports, as stored under ``root``."""
+    delivery = "given" if d.startswith(T.CATALOG) else signups.delivery_of(spark, T.table_path(d, T.PARTICIPANTS))
+    signups.update(spark, T.load_participants(spark, d), T.load_sheet_rows(spark, d), root, pulled_at, delivery)
+    return signups.stored_signups(spark, root)
+
+
 def _o(spark, d):
     return T.load_overrides(spark, d)
 
@@ -243,13 +265,13 @@ def book_from_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_from_sheets(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2026, 10, 15, 10, 0, 0),
                         base_url: str = CONTACT_URL_PREFIX, rules: Rules = DEFAULT_RULES,
-                        out_root: str | None = None) -> DataFrame:
+                        out_root: str | None = None, pulled_at: datetime = EXPORT_PULLED_AT) -> DataFrame:
     """The morning run from raw sheets to report: quarantine unreadable sheet rows,
     upsert the others into the stored sign-ups, build the 22-column book from
     those, replace the book table and export it; returns the book as written."""
     root, sheet_rows = _out(spark, out_root, "refresh_from_sheets"), T.load_sheet_rows(spark, tables_dir)
     loads.import_signup_sheet(spark, sheet_rows, root)
-    merged = spark.read.parquet(loads.merge_sheet_exports(spark, _p(spark, tables_dir), sheet_rows, root))
+    merged = _merged(spark, tables_dir, out_root or _store(spark, tables_dir) or root, pulled_at)
     b = book.engagement_book(merged, _a(spark, tables_dir), _o(spark, tables_dir), as_of, base_url, rules)
     written = spark.read.parquet(snapshots.replace_table(sorting.sort_by_shift_day(b), join_path(root, "engagement_book")))
     book.export_book(written, join_path(root, "export"))
@@ -502,23 +524,32 @@ def sheet_row_quarantine(spark: SparkSession, tables_dir: str, out_root: str | N
 
 def load_region_assignment(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Writes the new assignment snapshot (NULL ids quarantined) and returns it."""
-    source = T.read_parquet(spark, T.table_path(tables_dir, T.ASSIGNMENTS), ASSIGNMENTS)
-    result = loads.load_region_assignment(spark, source, _out(spark, out_root, "load_region_assignment"))
+    delivery = "given" if tables_dir.startswith(T.CATALOG) else signups.delivery_of(spark, T.table_path(tables_dir, T.ASSIGNMENTS))
+    root = out_root or _store(spark, tables_dir) or new_run_dir(spark, "load_region_assignment")
+    result = loads.load_region_assignment(spark, T.load_assignments(spark, tables_dir), root, delivery)
     return spark.read.schema(ASSIGNMENTS).parquet(result.table)
 
 
-def merge_sheet_exports(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Upserts the sheet exports into the sign-ups, writes and returns the table."""
-    path = loads.merge_sheet_exports(spark, _p(spark, tables_dir), T.load_sheet_rows(spark, tables_dir),
-                                     _out(spark, out_root, "merge_sheet_exports"))
-    return spark.read.schema(PARTICIPANTS).parquet(path)
+def merge_sheet_exports(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                        pulled_at: datetime = EXPORT_PULLED_AT) -> DataFrame:
+    """Upserts the sheet exports into the stored sign-ups and returns them.
+
+    A full export that was delivered since is taken in first; ``pulled_at`` says when it
+    was pulled, and sheets pulled before count as known to it."""
+    root = out_root or _store(spark, tables_dir) or new_run_dir(spark, "merge_sheet_exports")
+    return _merged(spark, tables_dir, root, pulled_at)
 
 
 # --- streaming ------------------------------------------------------------------------
 
-def stream_sheet_exports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return streams.stream_sheet_exports(spark, _p(spark, tables_dir), T.table_path(tables_dir, T.SHEET_ROWS),
-                                        _state(spark, state_dir, "stream_sheet_exports"))
+def stream_sheet_exports(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                         pulled_at: datetime = EXPORT_PULLED_AT) -> DataFrame:
+    """Upserts sheet exports as they land into the stored sign-ups that all jobs read."""
+    state = _state(spark, state_dir, "stream_sheet_exports")
+    store = state if state_dir else _store(spark, tables_dir) or state
+    signups.take_in_export(spark, T.load_participants(spark, tables_dir), store, pulled_at,
+                           signups.delivery_of(spark, T.table_path(tables_dir, T.PARTICIPANTS)))
+    return streams.stream_sheet_exports(spark, T.table_path(tables_dir, T.SHEET_ROWS), state, store)
 
 
 def streaming_person_counters(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

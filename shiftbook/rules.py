@@ -32,6 +32,9 @@ STANDING_STATUSES = ("Scheduled", "Confirmed", "Conf Twice", "Sched-Web")
 # Time of the morning sign-up export the bundled jobs analyse by default.
 SNAPSHOT_AS_OF = datetime(2026, 10, 1, 9, 0, 0)
 
+# When that export was pulled; sheets pulled later are not in it.
+EXPORT_PULLED_AT = datetime(2026, 10, 1, 6, 30, 0)
+
 # Prefix of a contact record's address; the encoded person id follows it.
 CONTACT_URL_PREFIX = "https://contacts.example.org/record?id=EID"
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.schemas import ASSIGNMENTS, PARTICIPANTS
+from shiftbook.schemas import ASSIGNMENTS
 from shiftbook.session import join_path
 from shiftbook.sources import sheets, snapshots
 
@@ -26,14 +26,14 @@ def _check_schema(df: DataFrame, expected) -> None:
         raise ValueError(f"unexpected schema {got}; expected {want}")
 
 
-def load_region_assignment(spark: SparkSession, source: DataFrame, out_root: str) -> LoadResult:
-    """Weekly load of the person-to-organizer export.
+def load_region_assignment(spark: SparkSession, source: DataFrame, out_root: str, delivery: str = "given") -> LoadResult:
+    """Weekly load of the person-to-organizer export; the table's version names the ``delivery``.
 
     Rows with a NULL id are quarantined; every other row, repeats and multiple
     organizers per person included, becomes the new assignment snapshot."""
     _check_schema(source, ASSIGNMENTS)
     df = source
-    table = snapshots.replace_table(df.where(F.col("vanid").isNotNull()), join_path(out_root, "region_assignment"))
+    table = snapshots.replace_table(df.where(F.col("vanid").isNotNull()), join_path(out_root, "region_assignment"), tag=delivery)
     quarantine = snapshots.replace_table(df.where(F.col("vanid").isNull()),
                                          join_path(out_root, "region_assignment_quarantine"))
     return LoadResult(table, quarantine)
@@ -47,12 +47,3 @@ def import_signup_sheet(spark: SparkSession, raw: DataFrame, out_root: str) -> L
     quarantine = snapshots.replace_table(sheets.quarantined_rows(parsed),
                                          join_path(out_root, "signup_sheet_quarantine"))
     return LoadResult(table, quarantine)
-
-
-def merge_sheet_exports(spark: SparkSession, signups: DataFrame, raw: DataFrame, out_root: str) -> str:
-    """Upsert the sheet exports into the sign-up table and write it as the new
-    snapshot of ``<out_root>/event_participants``.  Rerunning with the same
-    exports writes the same rows."""
-    _check_schema(signups, PARTICIPANTS)
-    merged = sheets.merge_sheet_exports(signups, raw)
-    return snapshots.replace_table(merged, join_path(out_root, "event_participants"))

@@ -19,13 +19,13 @@ from shiftbook.session import join_path
 _VERSION_PREFIX = "v="
 
 
-def _new_version(tag: str | None = None) -> str:
+def new_version(tag: str | None = None) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     suffix = f"-{tag}" if tag else ""
     return f"{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}{suffix}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -33,7 +33,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, root: str) -> list[str]:
     """Finished versions under ``root``, oldest first."""
-    fs, hroot = _hadoop_fs(spark, root)
+    fs, hroot = hadoop_fs(spark, root)
     if not fs.exists(hroot):
         return []
     jvm = spark.sparkContext._jvm
@@ -58,7 +58,7 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet", tag: str | Non
     ``tag`` is appended to the version folder's name (for a small piece of
     metadata readers need before reading).  Returns the version folder.
     Nothing under ``root`` is removed."""
-    path = join_path(root, _new_version(tag))
+    path = join_path(root, new_version(tag))
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)

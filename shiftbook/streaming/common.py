@@ -25,16 +25,24 @@ from pyspark.sql.types import StructType
 
 from shiftbook.session import join_path
 from shiftbook.sources import snapshots
+from shiftbook.sources.tables import checked
 
 BATCH = "batch_id"
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land in ``source_dir``.  A missing, renamed or
+    retyped column in a file that has landed is an error before the stream starts."""
     reader = spark.readStream.schema(schema)
-    fs, source = snapshots._hadoop_fs(spark, source_dir)
+    fs, source = snapshots.hadoop_fs(spark, source_dir)
     if fs.exists(source) and not fs.getFileStatus(source).isDirectory():
         source_dir, file_glob = source_dir.rsplit("/", 1)
+    landed = spark.read.option("mergeSchema", True).option("pathGlobFilter", file_glob or "*").parquet(source_dir)
+    unknown = set(landed.columns) - set(schema.names)
+    if unknown:
+        raise ValueError(f"unexpected columns in {source_dir}: {', '.join(sorted(unknown))}")
+    checked(landed, schema, source_dir)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -68,7 +76,7 @@ COMPACT_EVERY = 50
 
 
 def _log_batches(spark: SparkSession, state_dir: str) -> list[int]:
-    fs, root = snapshots._hadoop_fs(spark, join_path(state_dir, "updates"))
+    fs, root = snapshots.hadoop_fs(spark, join_path(state_dir, "updates"))
     if not fs.exists(root):
         return []
     prefix = f"{BATCH}="

@@ -9,9 +9,9 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 
 from shiftbook.functions import columns as C
 from shiftbook.rules import DEFAULT_RULES, Rules
-from shiftbook.schemas import PARTICIPANT_COLUMNS, PARTICIPANTS, SHEET_ROWS
+from shiftbook.schemas import PARTICIPANTS, SHEET_ROWS
 from shiftbook.session import join_path
-from shiftbook.sources import sheets, snapshots
+from shiftbook.sources import sheets, signups
 from shiftbook.streaming.common import BATCH, COMPACT_EVERY, compact_log, latest_from_log, read_stream, run_update_stream
 
 COUNTERS_SCHEMA = StructType([
@@ -64,36 +64,25 @@ def stream_daily_active(spark: SparkSession, source_dir: str, state_dir: str, fi
                                          F.sum("completions").alias("completions"))
 
 
-WINNER_SCHEMA = StructType([StructField("_key", StructType([PARTICIPANTS["vanid"], PARTICIPANTS["event"],
-                                                            PARTICIPANTS["date"], PARTICIPANTS["time"]])),
-                            StructField("_w", StructType([SHEET_ROWS["exported_at"], SHEET_ROWS["sheet_row"]]
-                                                         + list(PARTICIPANTS.fields))),
-                            StructField(BATCH, IntegerType())])
+def stream_sheet_exports(spark: SparkSession, source_dir: str, state_dir: str, store: str, file_glob: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the landed sheet exports into the sign-ups stored under ``store`` and return them.
 
-
-def stream_sheet_exports(spark: SparkSession, signups: DataFrame, source_dir: str, state_dir: str,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Apply the landed sheet exports to ``signups`` as a restartable stream.
-
-    Accepted rows keep, per shift key, the row of the latest export (ties by the
-    highest sheet row) in streaming state; rejected rows go to a quarantine
-    written by an exactly-once file sink.  The upserted sign-up table is
-    written as ``<state_dir>/event_participants`` and returned."""
+    Each micro-batch rewrites only the shift days it changes.  The stored sheets decide
+    which row of a shift is the latest, so the stream needs no state of its own and a
+    batch that runs again after a restart changes nothing.  Rejected rows go to a quarantine
+    written by an exactly-once file sink."""
     raw = read_stream(spark, source_dir, SHEET_ROWS, file_glob, max_files_per_trigger)
-    parsed = sheets.parse_sheet_rows_stream(raw)
-    order = F.struct("exported_at", "sheet_row", *[F.col(c) for c in PARTICIPANT_COLUMNS])
-    winners = (sheets.accepted_rows(parsed)
-               .groupBy(F.struct(*[F.col(c) for c in sheets.SHIFT_KEY]).alias("_key"))
-               .agg(F.max(order).alias("_w")))
-    quarantine = (sheets.quarantined_rows(parsed).dropDuplicates(["sheet_row"]).writeStream.format("parquet")
+    quarantine = (sheets.quarantined_rows(sheets.parse_sheet_rows_stream(raw)).dropDuplicates(["sheet_row"]).writeStream.format("parquet")
                   .option("checkpointLocation", join_path(state_dir, "quarantine_checkpoint"))
                   .option("path", join_path(state_dir, "quarantine"))
                   .trigger(availableNow=True).start())
-    run_update_stream(winners, state_dir).awaitTermination()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        signups.keep_sheets(batch, store)
+        signups.merge_sheets(batch.sparkSession, store)
+
+    (raw.writeStream.foreachBatch(merge).option("checkpointLocation", join_path(state_dir, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
     quarantine.awaitTermination()
-    compact_log(spark, state_dir, WINNER_SCHEMA, ["_key"], compact_every)
-    latest = latest_from_log(spark, state_dir, WINNER_SCHEMA, ["_key"])
-    merged = sheets.upsert_signups(signups, latest.select(*[F.col(f"_w.{c}").alias(c) for c in PARTICIPANT_COLUMNS]))
-    path = snapshots.replace_table(merged, join_path(state_dir, "event_participants"))
-    return spark.read.schema(PARTICIPANTS).parquet(path)
+    return signups.stored_signups(spark, store)

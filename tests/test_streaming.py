@@ -6,10 +6,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftbook import jobs
-from shiftbook.sources import sheets
+from shiftbook.rules import EXPORT_PULLED_AT
+from shiftbook.sources import sheets, signups
 from shiftbook.streaming import jobs as streams
 from tests.helpers import rows_of
 
@@ -64,12 +66,12 @@ def test_sheet_stream_equals_batch_merge(spark, odd_dir, scratch):
     stamps = sorted(r[0] for r in raw.select("exported_at").distinct().collect())
     # newest exports land first, the oldest last; one export lands twice
     order = list(reversed(stamps)) + [stamps[-1]]
-    got = None
+    signups.take_in_export(spark, p, state, EXPORT_PULLED_AT)
     for i, stamp in enumerate(order):
         _land(raw.where(F.col("exported_at") == stamp), source, f"export{i}")
         if i % 4 == 3:
-            got = streams.stream_sheet_exports(spark, p, source, state)
-    got = streams.stream_sheet_exports(spark, p, source, state)
+            got = streams.stream_sheet_exports(spark, source, state, state)
+    got = streams.stream_sheet_exports(spark, source, state, state)
     want = sheets.merge_sheet_exports(p, raw)
     assert rows_of(got.collect()) == rows_of(want.collect())
     quarantine = spark.read.parquet(os.path.join(state, "quarantine"))
@@ -83,3 +85,13 @@ def test_merge_is_idempotent(spark, odd_dir):
     once = sheets.merge_sheet_exports(p, raw)
     twice = sheets.merge_sheet_exports(once, raw)
     assert rows_of(once.collect()) == rows_of(twice.collect())
+
+
+def test_renamed_column_stops_a_stream(spark, odd_dir, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    p = jobs._p(spark, odd_dir)
+    _land(p, source, "a")
+    _land(p.withColumnRenamed("status", "state"), source, "b")
+    with pytest.raises(ValueError, match="state"):
+        streams.stream_person_counters(spark, source, os.path.join(scratch, "state"))
