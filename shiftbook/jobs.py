@@ -25,8 +25,9 @@ from shiftbook.functions import columns as C
 from shiftbook.operators import features, filters, sorting
 from shiftbook.operators import organizer as organizer_ops
 from shiftbook.operators import tiers as tier_ops
-from shiftbook.plans import activity, book, clusters, history, models, quality, reports, sketches
-from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, EXPORT_PULLED_AT, SNAPSHOT_AS_OF, Rules
+from shiftbook.plans import (activity, book, call_progress, clusters, history, models, quality, reach, refresh, reports, scrubbing,
+                             sketches, turnout)
+from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, EXPORT_PULLED_AT, PLACEHOLDER_IDS, SNAPSHOT_AS_OF, Rules
 from shiftbook.schemas import ASSIGNMENTS, BOOK_COLUMNS, PARTICIPANTS, STATUS_COLUMNS
 from shiftbook.session import home_dir, join_path, new_run_dir
 from shiftbook.sources import loads, signups, snapshots
@@ -257,10 +258,7 @@ def book_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported book back with its types."""
     types = {"vanid": "bigint", "date": "date", "signup_date": "date", "today14": "date", "today30": "date",
              "cnt_comp_tot": "bigint", "cnt_flake": "bigint", "cnt_comp_14": "bigint", "cnt_comp_30": "bigint"}
-    schema = StructType.fromDDL(", ".join(f"{c} {types.get(c, 'string')}" for c in BOOK_COLUMNS))
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-            .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(path))
+    return T.read_csv(spark, path, StructType.fromDDL(", ".join(f"{c} {types.get(c, 'string')}" for c in BOOK_COLUMNS)))
 
 
 def refresh_from_sheets(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2026, 10, 15, 10, 0, 0),
@@ -278,6 +276,25 @@ def refresh_from_sheets(spark: SparkSession, tables_dir: str, as_of: datetime =
     return written
 
 
+def apply_late_export(spark: SparkSession, late: DataFrame, tables_dir: str, root: str, as_of: datetime, table: str | None = None,
+                      base_url: str = CONTACT_URL_PREFIX, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Merges a late sheet export into the sign-ups and the engagement book stored under
+    ``root``, building anew only the rows of people in that export, and returns the book's
+    changed rows.  ``table`` names a view that then shows the new book.  Assignments and
+    overrides come from ``tables_dir``."""
+    signups.keep_sheets(late, root)
+    signups.merge_sheets(spark, root)
+    people = snapshots.read_current(spark, join_path(root, signups.SHEETS)).select("vanid").distinct()
+    books = join_path(root, "engagement_book")
+    before = snapshots.read_current(spark, books)
+    after = refresh.rebuild_people(before, people, signups.stored_signups(spark, root), _a(spark, tables_dir), _o(spark, tables_dir),
+                                   as_of, base_url, rules)
+    path = snapshots.replace_table(after, books)
+    if table:
+        T.publish(spark, table, path)
+    return refresh.changed_rows(before, spark.read.parquet(path), people)
+
+
 def turfed_participants(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     return book.turfed_participants(_p(spark, tables_dir), _a(spark, tables_dir), as_of)
 
@@ -305,6 +322,25 @@ def call_list(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_A
     return reports.call_list(volunteer_roster(spark, tables_dir, as_of, base_url, rules), rules)
 
 
+def household_roster(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF, base_url: str = CONTACT_URL_PREFIX,
+                     placeholders: tuple[int, ...] = PLACEHOLDER_IDS, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The roster with people who share phone numbers on one line, so each household is called once."""
+    return clusters.household_roster(_p(spark, tables_dir), volunteer_roster(spark, tables_dir, as_of, base_url, rules), placeholders, rules)
+
+
+def organizer_call_progress(spark: SparkSession, tables_dir: str, first: date = date(2026, 8, 19), last: date = date(2026, 9, 17),
+                            follow_days: int = 14, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per organizer and day: people on the call list, and how many took a shift soon after."""
+    return call_progress.organizer_call_progress(_p(spark, tables_dir), _a(spark, tables_dir), _o(spark, tables_dir), first, last,
+                                                 follow_days, rules)
+
+
+def expected_turnout(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF, days: int = 14,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Volunteers expected to show up at each event of the coming days."""
+    return turnout.expected_turnout(_p(spark, tables_dir), as_of, days, rules)
+
+
 def tier_counts(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF,
                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     return reports.tier_counts(spark, activity_tier(spark, tables_dir, as_of, rules), rules)
@@ -476,6 +512,15 @@ def approx_shift_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_shift_quantiles(_p(spark, tables_dir))
 
 
+def active_volunteers_any_period(spark: SparkSession, tables_dir: str, periods: list[tuple[date, date]] | None = None,
+                                 out_root: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Approximate distinct volunteers of each period (default: all runs of whole months
+    from November 2025 to September 2026), from a sketch stored for each shift day."""
+    root = join_path(out_root or _store(spark, tables_dir) or new_run_dir(spark, "active_volunteers_any_period"), "daily_volunteers")
+    reach.store_days(spark, reach.day_sketches(_p(spark, tables_dir), rules), root)
+    return reach.active_in_periods(spark, root, reach.months(date(2025, 11, 1), date(2026, 9, 30)) if periods is None else periods)
+
+
 def flake_risk_model(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     return models.flake_risk_model(_p(spark, tables_dir), as_of)
 
@@ -540,6 +585,18 @@ def merge_sheet_exports(spark: SparkSession, tables_dir: str, out_root: str | No
     return _merged(spark, tables_dir, root, pulled_at)
 
 
+def load_signup_csv(spark: SparkSession, path: str, out_root: str) -> DataFrame:
+    """Loads a full sign-up export in CSV, replaces the stored table and returns it.  An
+    export with a missing or renamed column, or an unreadable day, changes nothing."""
+    stored = snapshots.replace_table(T.read_csv(spark, path, PARTICIPANTS), join_path(out_root, T.PARTICIPANTS))
+    return T.read_parquet(spark, stored, PARTICIPANTS)
+
+
+def scrubbed_signups(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Sign-ups to share outside the campaign: keys in place of people, no names or phones."""
+    return scrubbing.scrubbed_signups(_p(spark, tables_dir), secret)
+
+
 # --- streaming ------------------------------------------------------------------------
 
 def stream_sheet_exports(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

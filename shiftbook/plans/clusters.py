@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftbook.functions import columns as C
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.skew import skew_safe_join
+from shiftbook.rules import DEFAULT_RULES, Rules
 from shiftbook.session import ensure_checkpoint_dir
 
 
@@ -42,3 +43,18 @@ def duplicate_person_clusters(p: DataFrame) -> DataFrame:
     # One component can hold most ids: its label is a hot key.
     return (skew_safe_join(labels, sizes, ["label"], "inner").where(F.col("cluster_size") >= 2)
             .select("vanid", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+def household_roster(p: DataFrame, roster: DataFrame, placeholders: tuple[int, ...], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The roster with one line per household: people linked through shared phone numbers.
+
+    ``placeholders`` are ids that stand for many people and so link to no one.  A line
+    shows the member most likely to take a shift, by tier, then smallest id and organizer."""
+    links = phone_links(p.where(~F.col("vanid").isin(*placeholders)) if placeholders else p)
+    shown = ["vanid", "proper_organizer", "curr_status", "name", "phone", "cell_phone", "myc_url"]
+    likely = F.min(F.struct(C.tier_rank(F.col("curr_status"), rules).alias("tier"), *shown)).alias("line")
+    scheduled = F.max(C.truthy(F.col("sched_bool") == "True").cast("int")).alias("scheduled")
+    people = roster.groupBy("vanid").agg(likely, scheduled)
+    homes = people.join(connected_people(links), "vanid", "left").groupBy(F.coalesce("label", "vanid").alias("household_id")).agg(
+        F.count(F.lit(1)).alias("members"), F.sum("scheduled").alias("scheduled_members"), F.min("line").alias("line"))
+    return homes.select("household_id", "members", "scheduled_members", *[f"line.{c}" for c in shown])

@@ -40,6 +40,9 @@ CONTACT_URL_PREFIX = "https://contacts.example.org/record?id=EID"
 
 NOT_ASSIGNED = "Not Assigned"
 
+# Ids that scrubbing left in place of many people's.
+PLACEHOLDER_IDS = (99999999,)
+
 
 @dataclass(frozen=True)
 class Rules:
