@@ -1,37 +1,40 @@
-"""Tables kept by day, of which single days can be replaced.
+"""Tables of which single days can be replaced.
 
-Each write is a new version folder with one partition for each day it has.  A
-version is either whole or holds just the days that changed; readers take each day
-from the newest version that has it, back to the last whole one.  Replacing a day
-therefore writes that day only, and files of other days stay as they are.
+A table is written whole in ranges of days, so that a filter on the day skips most of
+its files.  A later write holds just the days that changed, in one folder for each.
+Readers take each day from the newest write that has it.  Replacing a day therefore
+writes that day only, and nothing that is there is touched.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shiftbook.session import join_path
 from shiftbook.sources import snapshots
 
-DAY = "stored_day"
-NO_DAY = "none"
+_FOLDER = "stored_day"
 _WHOLE = "whole"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's name for the folder of NULL
 
 
-def day_name(day: Column) -> Column:
-    """The partition of a day; rows without a day have one too."""
-    return F.coalesce(day.cast("string"), F.lit(NO_DAY))
+def write_whole(df: DataFrame, root: str, day_col: str = "date", tag: str = "") -> str:
+    """Replace the table; returns the new version folder, whose name ends in ``tag``.
+    A hash follows the day in the order, so a day with very many rows spans several tasks."""
+    path = join_path(root, snapshots.new_version(f"{_WHOLE}-{tag}"))
+    df.repartitionByRange(F.col(day_col), F.xxhash64(*df.columns)).write.mode("errorifexists").parquet(path)
+    return path
 
 
-def write_days(df: DataFrame, root: str, day_col: str = "date", whole: bool = False, tag: str = "") -> str:
-    """Replace the days that ``df`` has, or with ``whole`` the whole table.  Returns the
-    new version folder, whose name ends in ``tag``.  A day with many rows is
-    written by several tasks."""
-    path = join_path(root, snapshots.new_version(f"{_WHOLE if whole else 'days'}-{tag}"))
-    (df.withColumn(DAY, day_name(F.col(day_col))).hint("rebalance", F.col(DAY))
-     .write.mode("errorifexists").partitionBy(DAY).parquet(path))
+def write_days(df: DataFrame, root: str, day_col: str = "date", tag: str = "") -> str:
+    """Replace the days that ``df`` has; returns the new version folder."""
+    path = join_path(root, snapshots.new_version(f"days-{tag}"))
+    (df.withColumn(_FOLDER, F.col(day_col)).hint("rebalance", F.col(_FOLDER))
+     .write.mode("errorifexists").partitionBy(_FOLDER).parquet(path))
     return path
 
 
@@ -42,32 +45,34 @@ def versions_in_use(spark: SparkSession, root: str) -> list[str]:
     return names[whole[-1]:] if whole else []
 
 
-def read_days(spark: SparkSession, root: str, schema: StructType, days: list[str] | None = None) -> DataFrame:
-    """The table as it is now, or only the given partitions (see ``day_name``)."""
+def _among(day: Column, days: set[date | None]) -> Column:
+    """Whether the day is one of ``days``, never NULL and in a form that reaches the scan."""
+    dated = sorted(d for d in days if d is not None)
+    found = day.isNotNull() & day.isin(dated) if dated else F.lit(False)
+    return found | day.isNull() if None in days else found
+
+
+def read_days(spark: SparkSession, root: str, schema: StructType, day_col: str = "date", days: set[date | None] | None = None) -> DataFrame:
+    """The table as it is now, or only the given days of it (None: rows without a day)."""
     names = versions_in_use(spark, root)
     if not names:
         raise FileNotFoundError(f"no finished version under {root}")
-    with_day = StructType([*schema.fields, StructField(DAY, StringType())])
-    newest: dict[str, str] = {}
-    for name in names:
-        newest |= dict.fromkeys(_days_in(spark, join_path(root, name)), name)
-    parts = []
-    for name in names:
-        held = [d for d, v in newest.items() if v == name and (days is None or d in days)]
+    later = {name: _days_in(spark, join_path(root, name)) for name in names[1:]}
+    newest = {day: name for name, held in later.items() for day in held}
+    table = spark.read.schema(schema).parquet(join_path(root, names[0]))
+    day = F.col(day_col)
+    if newest:
+        table = table.where(~_among(day, set(newest)))
+    for name in names[1:]:
+        held = {d for d, version in newest.items() if version == name and (days is None or d in days)}
         if held:
-            # Partition filters: other days' files are not opened.
-            part = spark.read.schema(with_day).option("basePath", join_path(root, name)).parquet(join_path(root, name))
-            parts.append(part.where(F.col(DAY).isin(held)))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    table = parts[0]
-    for part in parts[1:]:
-        table = table.unionByName(part)
-    return table.select([f.name for f in schema.fields])
-
-
-def _days_in(spark: SparkSession, path: str) -> list[str]:
-    """Names of a version's partitions: as many as there are days, not rows."""
+            part = spark.read.schema(StructType([*schema.fields, StructField(_FOLDER, DateType())])).parquet(join_path(root, name))
+            table = table.unionByName(part.where(_among(F.col(_FOLDER), held)).drop(_FOLDER))
+    return table if days is None else table.where(_among(day, days))
+
+
+def _days_in(spark: SparkSession, path: str) -> list[date | None]:
+    """The days of a version, from the names of its folders."""
     fs, folder = snapshots.hadoop_fs(spark, path)
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return [name.split("=", 1)[1] for name in names if name.startswith(f"{DAY}=")]
+    names = [status.getPath().getName().partition("=")[2] for status in fs.listStatus(folder) if status.isDirectory()]
+    return [None if name == _NO_DAY else date.fromisoformat(name) for name in names if name]

@@ -1,15 +1,15 @@
 """The stored sign-ups: the newest full export with all later sheet exports in it.
 
-Under ``<home>`` there are two tables.  ``event_participants`` is kept by shift day; a
-full export replaces it whole, sheet exports replace only the days of the shifts they
-change.  ``signup_sheets`` keeps every readable sheet row, so that a full export can be
-taken in after sheets were merged: those pulled later than the export still count, the
-others are known to it.
+Under ``<home>`` there are two tables.  A full export replaces ``event_participants``
+whole; sheet exports replace only the days of the shifts they change.
+``signup_sheets`` keeps every readable sheet row, so that a full export can be taken in
+after sheets were merged: those pulled later than the export still count, the others
+are known to it.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ def take_in_export(spark: SparkSession, signups: DataFrame, home: str, pulled_at
         return False
     later = _stored_sheets(spark, home).where(F.col("exported_at") > F.lit(pulled_at.isoformat(sep=" ")).cast("timestamp_ntz"))
     merged = sheets.upsert_signups(signups.select(PARTICIPANT_COLUMNS), sheets.latest_sheet_version(later))
-    day_tables.write_days(merged, join_path(home, TABLE), whole=True, tag=f"{pulled_at.strftime(_STAMP)}-{delivery}")
+    day_tables.write_whole(merged, join_path(home, TABLE), tag=f"{pulled_at.strftime(_STAMP)}-{delivery}")
     return True
 
 
@@ -69,7 +69,7 @@ def keep_sheets(raw: DataFrame, home: str) -> None:
     snapshots.replace_table(sheets.accepted_rows(sheets.parse_sheet_rows(raw)), join_path(home, SHEETS))
 
 
-def merge_sheets(spark: SparkSession, home: str) -> list[str]:
+def merge_sheets(spark: SparkSession, home: str) -> set[date | None]:
     """Merge the sheet rows stored last into the sign-ups and return the shift days that
     were rewritten.  The order in which exports arrive makes no difference, and
     merging one again changes nothing."""
@@ -82,10 +82,10 @@ def merge_sheets(spark: SparkSession, home: str) -> list[str]:
     # An earlier sheet may arrive late, so the touched shifts are judged by all sheets.
     known = _stored_sheets(spark, home).where(later).withColumn("_key", key)
     winners = sheets.latest_sheet_version(skew_safe_join(known, touched, ["_key"], "inner").drop("_key"))
-    # One name for each calendar day, which prunes the table's other partitions.
-    days = sorted(r[0] for r in touched.select(day_tables.day_name(F.col("_key.date"))).distinct().collect())
+    # As many as there are calendar days; the scan skips what lies on others.
+    days = {r[0] for r in touched.select("_key.date").distinct().collect()}
     if days:
-        stored = day_tables.read_days(spark, join_path(home, TABLE), PARTICIPANTS, days)
+        stored = day_tables.read_days(spark, join_path(home, TABLE), PARTICIPANTS, days=days)
         day_tables.write_days(sheets.upsert_signups(stored, winners), join_path(home, TABLE), tag="sheets")
     return days
 

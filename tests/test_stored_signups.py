@@ -44,7 +44,7 @@ def test_sheets_rewrite_only_their_days(spark, odd_dir, scratch):
     # A made-up sheet row for that day.
     row = (datetime(2026, 10, 3, 6), 1, "5", "Canvass", day.isoformat(), "9:00 AM", "Doe, Jo", "", "", "Scheduled", "Canvasser", "", "")
     signups.keep_sheets(spark.createDataFrame([row], T.schemas.SHEET_ROWS), scratch)
-    assert signups.merge_sheets(spark, scratch) == [day.isoformat()]
+    assert signups.merge_sheets(spark, scratch) == {day}
     after = _files(scratch)
     assert all(after[f] == t for f, t in before.items())
     written = {f.split("stored_day=")[1].split("/")[0] for f in after.keys() - before.keys() if "stored_day=" in f}
