@@ -11,10 +11,14 @@ import argparse
 import sys
 
 from shiftbook import jobs
+from shiftbook.operators.sorting import preview, sort_by_person, sort_by_person_day, sort_by_shift_day
 from shiftbook.session import build_session
 from shiftbook.sources import snapshots
 
 
+ORDERS = {"person": sort_by_person, "person-day": sort_by_person_day, "day": sort_by_shift_day}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shiftbook")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -24,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result as a new snapshot version under this folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--sort", choices=sorted(ORDERS), help="order of the rows written and printed")
     run.add_argument("--master", help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -34,10 +39,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(args.master)
     df = getattr(jobs, args.job)(spark, args.tables)
+    if args.sort:
+        df = ORDERS[args.sort](df)
     if args.out:
         print(snapshots.replace_table(df, args.out))
     if args.show:
-        df.show(args.show, truncate=False)
+        (df if args.sort else preview(df, args.show)).show(args.show, truncate=False)
     return 0
 
 

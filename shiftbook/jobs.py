@@ -551,6 +551,17 @@ def confirmation_outcomes(spark: SparkSession, tables_dir: str, taken_at: dateti
     return history.confirmation_outcomes(T.load_participants(spark, tables_dir), T.load_sheet_rows(spark, tables_dir), taken_at)
 
 
+def handover_outcomes(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF, days: int = 28,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Whether volunteers stay active after a handover to another organizer."""
+    return history.handover_outcomes(_p(spark, tables_dir), T.load_table(spark, tables_dir, T.ASSIGNMENT_EXPORTS), as_of, days, rules)
+
+
+def restore_scrubbed_ids(spark: SparkSession, tables_dir: str, placeholders: tuple[int, ...] = PLACEHOLDER_IDS) -> DataFrame:
+    """Sign-ups whose id was scrubbed or lost, given back to the person they belong to."""
+    return clusters.restore_scrubbed_ids(_p(spark, tables_dir), placeholders)
+
+
 # --- loads and sheet import -----------------------------------------------------------
 
 def import_signup_sheet(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def turf_assignments(a: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def distinct_overrides(overrides: DataFrame) -> DataFrame:
-    """Override pairs without repeats, broadcast once their size is checked."""
+    """Override pairs without repeats."""
     return overrides.select("organizer", "last_recruit").distinct()
 
 

@@ -58,3 +58,26 @@ def household_roster(p: DataFrame, roster: DataFrame, placeholders: tuple[int, .
     homes = people.join(connected_people(links), "vanid", "left").groupBy(F.coalesce("label", "vanid").alias("household_id")).agg(
         F.count(F.lit(1)).alias("members"), F.sum("scheduled").alias("scheduled_members"), F.min("line").alias("line"))
     return homes.select("household_id", "members", "scheduled_members", *[f"line.{c}" for c in shown])
+
+
+def restore_scrubbed_ids(p: DataFrame, placeholders: tuple[int, ...]) -> DataFrame:
+    """Every sign-up with ``given_vanid`` and, in ``vanid``, the person it belongs to.
+
+    A row whose id is NULL or a placeholder gets the id of the only person who has a row
+    with the same name (blanks at the ends and case aside) and one of its phone numbers.
+    If nobody or several people fit, and for all other rows, the id stays."""
+    kept = [c for c in p.columns if c != "vanid"]
+    name = F.lower(C.blank_to_null(F.col("name")))
+    numbers = [C.normalize_phone(F.col(c)) for c in ("phone", "cell_phone")]
+    lost = F.col("vanid").isNull() | C.truthy(F.col("vanid").isin(*placeholders))
+    owners = (p.where(~lost).select(name.alias("_name"), F.explode(F.array(*numbers)).alias("_number"), "vanid")
+              .where("_name is not null and _number is not null").groupBy("_name", "_number")
+              .agg(F.min("vanid").alias("least"), F.max("vanid").alias("most")))
+    # All rows that look alike get the same answer, so it is found once for them.
+    asked = p.where(lost).select("name", "phone", "cell_phone").distinct()
+    found = (asked.select("*", name.alias("_name"), F.explode(F.array(*numbers)).alias("_number")).join(owners, ["_name", "_number"])
+             .groupBy("name", "phone", "cell_phone").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+             .where("least = most").select(F.struct("name", "phone", "cell_phone").alias("_person"), "least"))
+    restored = (skew_safe_join(p.where(lost).withColumn("_person", F.struct("name", "phone", "cell_phone")), found, ["_person"], "left")
+                .select(F.col("vanid").alias("given_vanid"), F.coalesce("least", "vanid").alias("vanid"), *kept))
+    return p.where(~lost).select(F.col("vanid").alias("given_vanid"), "vanid", *kept).unionByName(restored)

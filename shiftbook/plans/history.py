@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
 from shiftbook.operators.skew import skew_safe_join
+from shiftbook.rules import DEFAULT_RULES, Rules
 from shiftbook.sources.sheets import SHIFT_KEY, accepted_rows, parse_sheet_rows
 
 
@@ -102,3 +103,28 @@ def confirmation_outcomes(p: DataFrame, sheet_rows: DataFrame, taken_at: datetim
             .agg(F.count(F.lit(1)).alias("shifts"), F.count_if(F.col("final") == "completed").alias("completed"),
                  F.count_if(F.col("final").isin("no show", "declined")).alias("flaked"))
             .withColumn("completion_rate", F.col("completed").cast("double") / F.col("shifts")))
+
+
+def handover_outcomes(p: DataFrame, exports: DataFrame, as_of: datetime, days: int = 28, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many people who were active before an export still were after it, by their
+    organizer in the export before and in this one; equal names are people who stayed.
+
+    Counted are people with one organizer in both exports.  Active means a completed shift
+    in the ``days`` before the export's day, or from that day on; exports too young for that are left out."""
+    one = (_assigned(exports).groupBy("exported_on", "vanid").agg(F.min("organizer").alias("organizer"), F.max("organizer").alias("other"))
+           .where("organizer = other").drop("other"))
+    before = one.select(F.col("exported_on").alias("previous_export"), "vanid", F.col("organizer").alias("from_organizer"))
+    due = _export_days(exports).where(F.col("exported_on") <= F.date_sub(C.today(as_of), days)).select("exported_on", "previous_export")
+    # A person has at most one entry for each calendar day.
+    done = p.where(C.completed(rules) & F.col("vanid").isNotNull() & F.col("date").isNotNull()).groupBy("vanid").agg(F.collect_set("date").alias("done"))
+    export = F.col("exported_on")
+
+    def active(first: Column, last: Column) -> Column:
+        return C.truthy(F.exists("done", lambda d: d.between(first, last)))
+
+    people = (one.join(due, "exported_on").join(before, ["vanid", "previous_export"]).join(done, "vanid", "left")
+              .select(export, "from_organizer", F.col("organizer").alias("to_organizer"),
+                      active(F.date_sub(export, days), F.date_sub(export, 1)).alias("was"), active(export, F.date_add(export, days - 1)).alias("still")))
+    return (people.groupBy("exported_on", "from_organizer", "to_organizer")
+            .agg(F.count(F.lit(1)).alias("people"), F.count_if("was").alias("active_before"), F.count_if(F.col("was") & F.col("still")).alias("still_active"))
+            .withColumn("kept_rate", F.when(F.col("active_before") > 0, F.col("still_active") / F.col("active_before"))))

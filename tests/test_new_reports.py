@@ -136,3 +136,39 @@ def test_rebuilt_people_give_the_whole_book(spark, odd_dir):
     old, new = (Counter(map(tuple, df.collect())) for df in (before, after))
     diff = {tuple(r)[:-2]: (r.copies_before, r.copies_after) for r in changed_rows(before, after, people).collect()}
     assert diff == {row: (old[row], new[row]) for row in old.keys() | new.keys() if old[row] != new[row]} and diff
+
+
+def test_lost_ids_are_restored(spark, odd_dir):
+    # Made-up people: Ann is unique, two people are called Bo and share a number.
+    def row(vanid, name, phone, cell=None):
+        return vanid, "Canvass", None, None, name, phone, cell, "Completed", "Canvasser", None, None
+    known = [row(1, "Doe, Ann", "(555) 010-0001"), row(2, "Roe, Bo", "5550100002"), row(3, "Roe, Bo", None, "5550100002"), row(4, "", "5550100004")]
+    lost = [row(None, " doe, ANN ", None, "1-555-010-0001"), row(99999999, "Roe, Bo", "5550100002"), row(99999999, "", "5550100004"),
+            row(None, "Doe, Ann", "5550100002"), row(99999999, "Doe, Ann", "5550100001")]
+    p = spark.createDataFrame(known + lost * 2, PARTICIPANTS)
+    got = Counter((r.given_vanid, r.name, r.vanid) for r in jobs.clusters.restore_scrubbed_ids(p, (99999999,)).collect())
+    assert got == Counter({(r[0], r[4], r[0]): 1 for r in known} | {
+        (None, " doe, ANN ", 1): 2, (99999999, "Roe, Bo", 99999999): 2, (99999999, "", 99999999): 2, (None, "Doe, Ann", None): 2, (99999999, "Doe, Ann", 1): 2})
+    odd = jobs.restore_scrubbed_ids(spark, odd_dir)
+    assert rows_of(odd.drop("vanid").collect()) == rows_of(T.load_participants(spark, odd_dir).collect())
+
+
+def test_handovers_match_plain_counting(spark, small_dir):
+    done = defaultdict(set)
+    for r in jobs.filters.completed_shifts(T.load_participants(spark, small_dir)).where("vanid is not null and date is not null").collect():
+        done[r.vanid].add(r.date)
+    held = defaultdict(lambda: defaultdict(set))
+    for r in T.load_table(spark, small_dir, T.ASSIGNMENT_EXPORTS).where("organizer is not null").collect():
+        held[r.exported_on][r.vanid].add(r.organizer)
+    want, days, month = defaultdict(lambda: [0, 0, 0]), sorted(held), timedelta(days=28)
+    for before, day in zip(days, days[1:]):
+        for vanid, to in held[day].items():
+            if day <= date(2026, 10, 1) - month and len(to) == len(held[before][vanid]) == 1:
+                was = any(day - month <= d < day for d in done[vanid])
+                counts = want[day, *held[before][vanid], *to]
+                counts[0] += 1
+                counts[1] += was
+                counts[2] += was and any(day <= d < day + month for d in done[vanid])
+    got = {tuple(r)[:3]: list(r)[3:] for r in jobs.handover_outcomes(spark, small_dir).collect()}
+    assert {k: v[:3] for k, v in got.items()} == dict(want)
+    assert all(v[3] == (v[2] / v[1] if v[1] else None) for v in got.values())

@@ -158,7 +158,7 @@ def test_book_plan_stays_in_the_jvm(spark, small_dir):
     plan = b._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
-    assert "Window" in plan and "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+    assert "Window" in plan and ("SortMergeJoin" in plan or "BroadcastHashJoin" in plan)
 
 
 def test_scan_prunes_columns(spark, small_dir):
