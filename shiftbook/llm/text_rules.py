@@ -11,18 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.session import ensure_checkpoint_dir
 
-#: Very common words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for",
-    "der", "die", "und", "von", "zu", "das", "mit", "ist",
-    "de", "la", "le", "et", "les", "des", "en", "un",
-    "que", "el", "los", "se", "del", "con", "para", "las",
-)
 _BLANKS = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 _MARKS = ".,!?"
@@ -89,8 +82,27 @@ def _distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
+def _words(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(_BLANKS))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+"))
+
+
+def common_words(docs: DataFrame, for_each: int = 8, longest: int = 12, text_col: str = "text", lang_col: str = "lang") -> tuple[str, ...]:
+    """The words that most texts of each language have, ``for_each`` of every one: letters
+    only, at most ``longest`` bytes, in lower case.  All texts with a language are counted;
+    without any such text, all texts are one language."""
+    spaced = F.translate(F.lower(F.col(text_col)), _BLANKS + _MARKS, " " * len(_BLANKS + _MARKS))
+    held = (docs.select(F.col(lang_col).alias("lang"), F.explode(F.array_distinct(F.split(spaced, " +"))).alias("word"))
+            .where(F.octet_length("word") <= longest).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    held = held.where(F.col("word").rlike(r"^\p{L}+$"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    rows = held.withColumn("place", place).where(F.col("place") <= for_each).collect()  # a few for each language
+    labelled = [r for r in rows if r.lang is not None] or rows
+    return tuple(sorted({r.word for r in labelled}))
+
+
 def judge_texts(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.27, min_chars: int = 100,
-                min_words: int = 120, common_words: tuple[str, ...] = COMMON_WORDS, text_col: str = "text",
+                min_words: int = 120, common: tuple[str, ...] | None = None, text_col: str = "text",
                 lang_col: str = "lang") -> DataFrame:
     """``docs`` with the counts, distances and verdict of every text:
 
@@ -103,15 +115,16 @@ def judge_texts(docs: DataFrame, max_class_distance: float = 0.25, max_word_dist
     A language's histogram is the mean over all its texts of both minimum
     lengths; without any language label, all texts are one language.  The class distance counts from
     ``min_chars`` characters on, the word distance from ``min_words`` words on.
-    A NULL text counts as empty.  Columns of these names are replaced."""
+    ``common`` words are those of ``common_words`` by default, so each language of the corpus
+    has its own.  A NULL text counts as empty.  Columns of these names are replaced."""
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    trimmed = F.btrim(text, F.lit(_BLANKS))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+"))
+    words = _words(text)
+    common = common or common_words(docs, text_col=text_col, lang_col=lang_col) or ("",)
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_BLANKS)) != "")
     counts = _let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), _repeat_words(w).alias("n_repeat_words"),
-        _shares(_word_counts(w, common_words)).alias("_common")))
+        _shares(_word_counts(w, common)).alias("_common")))
     measured = docs.withColumns({
         "_counts": counts, "_chars": F.char_length(text), "_blank": _count(text, _BLANKS), "n_symbols": _count(text, _SYMBOLS),
         "_marks": _count(text, _MARKS), "_capitals": _count_matches(text, r"\p{Lu}+"), "_digits": _count_matches(text, "[0-9]+"),
@@ -123,7 +136,7 @@ def judge_texts(docs: DataFrame, max_class_distance: float = 0.25, max_word_dist
     measured = (measured.withColumns({c: F.col("_counts")[c] for c in ("n_words", "n_repeat_words", "_common")})
                 .withColumns({"word_chars": F.col("_chars") - F.col("_blank"), "_classes": _shares(F.array(*classes, others))})
                 .drop("_counts", "_chars", "_blank", "_marks", "_capitals", "_digits"))
-    bins = {"_classes": len(classes) + 1, "_common": len(common_words) + 1}
+    bins = {"_classes": len(classes) + 1, "_common": len(common) + 1}
     means = [F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in bins.items()]
     telling = measured.where((F.col("n_words") >= min_words) & (F.col("word_chars") >= min_chars))
     languages = telling.where(F.col(lang_col).isNotNull()).groupBy(lang_col).agg(*means).collect()
