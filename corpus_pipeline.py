@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` runs in order; each stage gets what the one before has kept, written
-as Parquet and read again.  All but the last return the columns of documents.
+as Parquet and read again.  All but the last return the columns of documents, and any
+further ones unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.llm.languages import UNDETERMINED, fit_languages, identify_languages
@@ -17,29 +18,44 @@ from shiftbook.llm.similar_sets import similar_documents
 from shiftbook.session import new_run_dir
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id, text and language in ``_others``, so that what an
+    operator adds can't clash with them."""
+    own = [c for c in docs.columns if c not in ("doc_id", "text", "lang")]
+    return docs.select("doc_id", "text", "lang", F.struct(F.lit(0).alias(""), *[F.col(f"`{c}`") for c in own]).alias("_others"))
+
+
+def _restored(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them ``changed``."""
+    return found.select([changed.get(c, F.col(c) if c in ("doc_id", "text", "lang") else F.col("_others")[c]).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; ``lang`` becomes the predicted one."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Documents in a language; ``lang`` becomes the predicted one.  NULL texts and texts
+    without a letter go."""
+    found = identify_languages(_aside(docs), fit_languages(docs))
+    return _restored(found.where(F.col("lang_pred") != UNDETERMINED), docs, lang=F.col("lang_pred"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that compress like the ones labelled good."""
+    """Documents that compress like the ones labelled good.  NULL texts are judged as empty ones."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return _restored(score_quality(_aside(docs), model).where("predicted = 1"), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.  Empty texts
+    are no duplicates; rows that share an id stay or go together."""
     groups = similar_documents(docs, shingle=5, percent=80)
     dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; emptied ones go."""
-    cut = cut_repeats(docs, window=20).where("n_words > n_removed")
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Documents without the passages that an earlier one has; emptied ones go, and NULL
+    and blank texts with them."""
+    cut = cut_repeats(_aside(docs), window=20).where("n_words > n_removed")
+    return _restored(cut, docs, n_chars=F.char_length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
