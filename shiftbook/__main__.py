@@ -16,6 +16,8 @@ from shiftbook.session import build_session
 from shiftbook.sources import snapshots
 
 
+#: Functions of ``jobs`` that take more than the folder of tables.
+OTHER_INPUTS = {"apply_late_export", "book_from_csv", "load_signup_csv"}
 ORDERS = {"person": sort_by_person, "person-day": sort_by_person_day, "day": sort_by_shift_day}
 
 
@@ -24,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
-    run.add_argument("job", choices=sorted(n for n in jobs.__all__ if n != "book_from_csv"))
+    run.add_argument("job", choices=sorted(set(jobs.__all__) - OTHER_INPUTS))
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result as a new snapshot version under this folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
@@ -32,10 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name in sorted(jobs.__all__):
-            if name != "book_from_csv":
-                doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
-                print(f"{name:34s} {doc[0] if doc else ''}")
+        for name in sorted(set(jobs.__all__) - OTHER_INPUTS):
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
     spark = build_session(args.master)
     df = getattr(jobs, args.job)(spark, args.tables)
