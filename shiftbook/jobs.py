@@ -25,12 +25,12 @@ from shiftbook.functions import columns as C
 from shiftbook.operators import features, filters, sorting
 from shiftbook.operators import organizer as organizer_ops
 from shiftbook.operators import tiers as tier_ops
-from shiftbook.plans import (activity, book, call_progress, clusters, history, models, quality, reach, refresh, reports, scrubbing,
-                             sketches, turnout)
+from shiftbook.plans import (activity, book, call_progress, clusters, history, models, quality, reach, refresh, reports, roster_history as rosters,
+                             scrubbing, sketches, suggestions as offers, turnout)
 from shiftbook.rules import CONTACT_URL_PREFIX, DEFAULT_RULES, EXPORT_PULLED_AT, PLACEHOLDER_IDS, SNAPSHOT_AS_OF, Rules
 from shiftbook.schemas import ASSIGNMENTS, BOOK_COLUMNS, PARTICIPANTS, STATUS_COLUMNS
 from shiftbook.session import home_dir, join_path, new_run_dir
-from shiftbook.sources import loads, signups, snapshots
+from shiftbook.sources import loads, sheets, signups, snapshots
 from shiftbook.sources import tables as T
 from shiftbook.streaming import jobs as streams
 
@@ -335,6 +335,31 @@ def organizer_call_progress(spark: SparkSession, tables_dir: str, first: date =
                                                  follow_days, rules)
 
 
+def roster_history(spark: SparkSession, tables_dir: str, first: date = SNAPSHOT_AS_OF.date(), hour: int = 10, out_root: str | None = None,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What the roster said each morning, as periods; adds the mornings since the last run.
+
+    Mornings are ``first`` and all later days with a sheet export.  A morning's roster knows
+    the sheets exported up to ``hour``."""
+    root = join_path(out_root or _store(spark, tables_dir) or new_run_dir(spark, "roster_history"), "roster_history")
+    p, raw = T.load_participants(spark, tables_dir), T.load_sheet_rows(spark, tables_dir)
+    last = rosters.last_morning(spark, root)
+    exported = raw.select(F.to_date("exported_at").alias("day")).where(F.col("day") > F.lit(last or first)).distinct().collect()
+    for morning in sorted({r.day for r in exported} | (set() if last else {first})):  # one for each calendar day
+        as_of = datetime(morning.year, morning.month, morning.day, hour)
+        known = raw.where(F.col("exported_at") <= F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+        roster = reports.volunteer_roster(sheets.merge_sheet_exports(p, known), _a(spark, tables_dir), _o(spark, tables_dir), as_of, rules=rules)
+        rosters.add_morning(roster, root, morning)
+    return rosters.read_history(spark, root)
+
+
+def shift_suggestions(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF, days: int = 14, suggestions: int = 3,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Coming shifts to offer each volunteer on the call list, the likeliest to be accepted first."""
+    listed = call_list(spark, tables_dir, as_of, rules=rules).select("vanid").distinct()
+    return offers.shift_suggestions(_p(spark, tables_dir), listed, as_of, days, suggestions, rules)
+
+
 def expected_turnout(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_AS_OF, days: int = 14,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Volunteers expected to show up at each event of the coming days."""
