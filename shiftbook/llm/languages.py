@@ -30,6 +30,7 @@ class LanguageModel:
     codes: np.ndarray  # language by bit, 0 or 1
     evidence: np.ndarray  # trigram slot by bit, log odds of a 1
     weights: np.ndarray  # by bit
+    usual: np.ndarray  # language by mean and deviation of what one of its trigrams adds for it
 
 
 def codewords(languages: int, seed: int = 7) -> np.ndarray:
@@ -71,7 +72,7 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, text_col: str = "te
                            F.pmod(F.xxhash64(id_col), F.lit(1 << 30)).alias("at")).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel((), np.zeros((0, 1)), np.zeros((SLOTS, 1), np.float32), np.ones(1))
+        return LanguageModel((), np.zeros((0, 1)), np.zeros((SLOTS, 1), np.float32), np.ones(1), np.zeros((0, 2)))
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     sample = labelled.where(F.col("at") < shares[F.col("lang")] * (1 << 30)).select("lang", "text")
 
@@ -101,37 +102,51 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, text_col: str = "te
     evidence = np.log(np.maximum(ones, 1e-9) / np.maximum(zeros, 1e-9))
     weights = ((ones - zeros) * evidence).sum(1) if len(names) > 1 else np.ones(1)
     evidence[:, 0] = 0
-    return LanguageModel(names, codes, evidence.T.astype(np.float32).copy(), weights / weights.sum())
+    weights = weights / weights.sum()
+    adds = (2 * codes - 1) * weights @ evidence
+    mean = (shares * adds).sum(1)
+    usual = np.c_[mean, np.sqrt((shares * (adds - mean[:, None]) ** 2).sum(1))]
+    return LanguageModel(names, codes, evidence.T.astype(np.float32).copy(), weights, usual)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", close: float = 0.55) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; columns
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", close: float = 0.55,
+                       least_fit: float = 0.3) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``known``; columns
     of these names are replaced.
 
     The score is the second-best language's loss in the sum of the two smallest
     losses: 1 where all bits fit, 0.5 for a tie, which goes to the first name in
     alphabetical order.  Below ``close`` the answer is ambiguous.  A text that is
-    NULL or has no letter is ``und`` with score 0, and ambiguous."""
+    NULL or has no letter is ``und`` with score 0, and ambiguous.
 
-    @F.arrow_udf("struct<lang_pred string, score double, ambiguous boolean>")
+    ``known`` is false where the text is in none of the learned languages: its trigrams
+    speak for ``lang_pred`` with less than ``least_fit`` of what is usual in that language,
+    by more than two standard deviations for a text of that length.  So a few words
+    always count as known, and a close relative of a learned language may."""
+
+    @F.arrow_udf("struct<lang_pred string, score double, ambiguous boolean, known boolean>")
     def identify(column: pa.Array) -> pa.Array:
         texts = [t or "" for t in column.to_pylist()]
-        sums = np.zeros((len(texts), model.evidence.shape[1]))
+        sums, trigrams = np.zeros((len(texts), model.evidence.shape[1])), np.zeros(len(texts))
         for first, slots, bounds in _trigrams(texts):
+            trigrams[first:first + len(bounds) - 1] = np.add.reduceat(slots > 0, bounds[:-1], dtype=np.int64)
             for b in range(sums.shape[1]):
                 sums[first:first + len(bounds) - 1, b] = np.add.reduceat(model.evidence[slots, b], bounds[:-1], dtype=np.float64)
         bits = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
         lettered = np.array([any(map(str.isalpha, t)) for t in texts], bool) & bool(model.names)
         if not model.names:
-            best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+            best, score, known = np.zeros(len(texts), int), np.zeros(len(texts)), lettered
         else:
             losses = np.abs(bits[:, None, :] - model.codes[None]) @ model.weights
             best = losses.argmin(1)
             least = np.sort(np.c_[losses, np.ones(len(texts))], 1)
             score = np.where(lettered, least[:, 1] / np.maximum(least[:, 0] + least[:, 1], 1e-12), 0)
+            mean, deviation = model.usual[best].T
+            fit = (sums * (2 * model.codes[best] - 1)) @ model.weights
+            known = lettered & (fit >= least_fit * mean * trigrams - 2 * deviation * np.sqrt(trigrams))
         names = [model.names[k] if ok else UNDETERMINED for k, ok in zip(best, lettered, strict=True)]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(score < close)],
-                                          names=["lang_pred", "score", "ambiguous"])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(score < close), pa.array(known)],
+                                          names=["lang_pred", "score", "ambiguous", "known"])
 
     return (docs.withColumn("_language", identify.asNondeterministic()(text_col))
-            .withColumns({c: F.col("_language")[c] for c in ("lang_pred", "score", "ambiguous")}).drop("_language"))
+            .withColumns({c: F.col("_language")[c] for c in ("lang_pred", "score", "ambiguous", "known")}).drop("_language"))

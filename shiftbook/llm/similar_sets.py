@@ -5,11 +5,13 @@ pair shares at least t of either set, which is used three times:
 
 1. Only a document with t of its shingles in other documents can have a link.
    Every shingle is counted; most documents are done after that.
-2. The others are partitioned into groups of similar documents.  Of two
-   documents that link, the 1 - t rarest shingles of each have one in common.  The
-   token-group matrix holds these shingles of a group's documents, and only groups
-   that share such an entry are held against each other.
-3. Two groups are opened together and their documents compared exactly.  Links
+2. The others are partitioned into groups of similar documents, and each group
+   keeps the union of its documents' shingles.  Of two documents that link, the 1 - t
+   rarest shingles of each have one in common, so only groups that share one in the
+   token-group matrix are held against each other.
+3. A document can't share more with another group's documents than with their union.
+   A group is opened only to documents that have t of their shingles in its union;
+   they are compared exactly with the group's own.  Links
    that connect nothing new are left out, so a group of alike documents returns
    a tree and not all pairs.
 
@@ -65,6 +67,13 @@ def _members(group: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
             np.r_[0, np.cumsum(np.asarray(tokens.value_lengths()))])
 
 
+def _within_reach(group: pa.Scalar, union: pa.Scalar, percent: int) -> pa.Array:
+    """Documents of a group that have enough shingles in the union of another."""
+    _, n, tokens, bounds = _members(group)
+    common = np.add.reduceat(np.isin(tokens, np.asarray(union.values)), bounds[:-1], dtype=np.int64)
+    return group.values.filter(pa.array(100 * common >= percent * n))
+
+
 def _links(one: pa.Scalar, other: pa.Scalar, same: bool, percent: int) -> list[tuple[int, int]]:
     """Links between the documents of two groups that connect all that are linked."""
     ids, n, tokens, bounds = _members(one)
@@ -176,5 +185,15 @@ def _group_links(members: DataFrame, percent: int) -> DataFrame:
                          for x, y, s in zip(one, other, same, strict=True)],
                         pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    return (pairs.join(groups.toDF("one", "docs"), "one").join(groups.toDF("other", "more"), "other")
+    @F.arrow_udf("array<struct<id long, n long, tokens array<long>>>")
+    def reaching(group: pa.Array, union: pa.Array) -> pa.Array:
+        found = [_within_reach(x, y, percent) for x, y in zip(group, union, strict=True)]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
+                                        pa.concat_arrays([pa.array([], group.type.value_type), *found]))
+
+    unions = grouped.groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
+    held = pairs.join(groups.toDF("one", "docs"), "one")
+    across = (held.where("one < other").join(unions.toDF("other", "union"), "other")
+              .select("one", "other", reaching.asNondeterministic()("docs", "union").alias("docs")).where(F.size("docs") > 0))
+    return (held.where("one = other").select("one", "other", "docs").unionByName(across).join(groups.toDF("other", "more"), "other")
             .select(F.explode(opened.asNondeterministic()("docs", "more", F.expr("one = other"))).alias("link")).select("link.*"))

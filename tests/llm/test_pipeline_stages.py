@@ -19,16 +19,17 @@ def docs(spark):
     rng = random.Random(4)
     lexicon = {"en": ["the", "cat", "of", "house", "and", "river"], "xx": ["zor", "quil", "ba", "vex", "om", "tuk"]}
     texts = [(" ".join(rng.choice(words) + rng.choice("abcdefgh") for _ in range(80)), lang) for lang, words in lexicon.items() for _ in range(20)]
-    texts += [(texts[0][0], "en"), ("start " + texts[1][0] + " end", "en"), (None, None), ("", None), ("12 34", "en")]
+    texts += [(texts[0][0], "en"), ("start " + texts[1][0] + " end", "en"), (None, None), ("", None), ("12 34", "en"),
+              ("дом и река у леса, где живёт старый кот и поёт свои песни", None), ("the cat", None)]
     return spark.createDataFrame([(i, t, lang, "made up", len(t or ""), *EXTRA) for i, (t, lang) in enumerate(texts)], SCHEMA)
 
 
-@pytest.mark.parametrize("stage, gone", [("language", {42, 43, 44}), ("near_duplicates", {40, 41}), ("repeated_passages", {40, 42, 43})])
+@pytest.mark.parametrize("stage, gone", [("language", {42, 43, 44, 45}), ("near_duplicates", {40, 41}), ("repeated_passages", {40, 42, 43})])
 def test_stage_drops_its_documents_and_keeps_columns(spark, docs, stage, gone):
     kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
     assert kept.dtypes == docs.dtypes
     rows = {r.doc_id: r for r in kept.collect()}
-    assert set(range(45)) - set(rows) == gone
+    assert set(range(47)) - set(rows) == gone
     assert {tuple(r)[5:] for r in rows.values()} == {EXTRA}
     if stage == "repeated_passages":
         assert rows[41].text == "start end" and rows[41].n_chars == 9
