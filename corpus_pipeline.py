@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.languages import UNDETERMINED, fit_languages, identify_languages
+from shiftbook.llm.languages import fit_languages, identify_languages
 from shiftbook.llm.packing import pack_sequences, token_pieces
 from shiftbook.llm.quality import fit_quality, score_quality
 from shiftbook.llm.repeated_passages import cut_repeats
@@ -31,10 +31,10 @@ def _restored(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; ``lang`` becomes the predicted one.  NULL texts and texts
-    without a letter go."""
+    """Documents in a language that ``docs`` has labels of; ``lang`` becomes the predicted one.
+    Texts in other languages, NULL texts and texts without a letter go."""
     found = identify_languages(_aside(docs), fit_languages(docs))
-    return _restored(found.where(F.col("lang_pred") != UNDETERMINED), docs, lang=F.col("lang_pred"))
+    return _restored(found.where("known"), docs, lang=F.col("lang_pred"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
