@@ -191,7 +191,8 @@ def _group_links(members: DataFrame, percent: int) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
                                         pa.concat_arrays([pa.array([], group.type.value_type), *found]))
 
-    unions = grouped.groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
+    # Taken from the groups, so that their shuffle serves both.
+    unions = groups.select("group", F.array_distinct(F.flatten("docs.tokens")).alias("union"))
     held = pairs.join(groups.toDF("one", "docs"), "one")
     across = (held.where("one < other").join(unions.toDF("other", "union"), "other")
               .select("one", "other", reaching.asNondeterministic()("docs", "union").alias("docs")).where(F.size("docs") > 0))
