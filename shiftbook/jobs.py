@@ -345,11 +345,14 @@ def roster_history(spark: SparkSession, tables_dir: str, first: date = SNAPSHOT_
     p, raw = T.load_participants(spark, tables_dir), T.load_sheet_rows(spark, tables_dir)
     last = rosters.last_morning(spark, root)
     exported = raw.select(F.to_date("exported_at").alias("day")).where(F.col("day") > F.lit(last or first)).distinct().collect()
-    for morning in sorted({r.day for r in exported} | (set() if last else {first})):  # one for each calendar day
-        as_of = datetime(morning.year, morning.month, morning.day, hour)
-        known = raw.where(F.col("exported_at") <= F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
-        roster = reports.volunteer_roster(sheets.merge_sheet_exports(p, known), _a(spark, tables_dir), _o(spark, tables_dir), as_of, rules=rules)
-        rosters.add_morning(roster, root, morning)
+    mornings = sorted({r.day for r in exported} | (set() if last else {first}))  # one for each calendar day
+    if mornings:
+        clocks = [datetime(m.year, m.month, m.day, hour) for m in mornings]
+        found = join_path(new_run_dir(spark, "roster_history"), "mornings")
+        (rosters.morning_rosters(p, raw, _a(spark, tables_dir), _o(spark, tables_dir), clocks, rules)
+         .write.partitionBy("morning").parquet(found))
+        for morning in mornings:
+            rosters.add_morning(spark.read.schema(rosters.ROSTERS).parquet(found).where(F.col("morning") == F.lit(morning)), root, morning)
     return rosters.read_history(spark, root)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions import columns as C
@@ -54,9 +54,10 @@ def latest_live_shift(p: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             .agg(F.when(F.count_if(F.col("date").isNull()) == 0, F.max("date")).alias("last_shift")))
 
 
-def sched_flag(last_shift, as_of: datetime):
+def sched_flag(last_shift: Column, as_of: datetime | Column) -> Column:
     """'True' when the shift day at midnight is after the run's clock, else 'False'."""
-    return F.when(C.truthy(last_shift.cast("timestamp_ntz") > C.as_timestamp(as_of)), "True").otherwise("False")
+    now = as_of if isinstance(as_of, Column) else C.as_timestamp(as_of)
+    return F.when(C.truthy(last_shift.cast("timestamp_ntz") > now), "True").otherwise("False")
 
 
 def scheduled_flag(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:

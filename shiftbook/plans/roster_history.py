@@ -4,22 +4,82 @@ Each morning is one new folder: the periods that ended that morning, and all tha
 open after it.  The history is the ended periods of all folders with the open ones of the
 newest.  Earlier folders are never written again, so a later correction of the sign-ups
 changes no period that had ended, and a morning is there whole or not at all.
+
+The rosters of several mornings come from one pass over the sign-ups: each row is
+known on an unbroken run of mornings, until a sheet export replaces it.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shiftbook.functions import columns as C
+from shiftbook.operators.features import sched_flag
+from shiftbook.operators.organizer import resolve_proper_organizer
+from shiftbook.operators.skew import skew_safe_join
+from shiftbook.rules import DEFAULT_RULES, Rules
+from shiftbook.schemas import PARTICIPANT_COLUMNS
 from shiftbook.session import join_path
-from shiftbook.sources import snapshots
+from shiftbook.sources import sheets, snapshots
 
 _LINE = ["vanid", "proper_organizer"]
+ROSTERS = "vanid long, proper_organizer string, curr_status string, sched_bool string, morning date"
 _PERIODS = "vanid long, proper_organizer string, valid_from date, valid_to date, curr_status string, sched_bool string"
 
 
+def _known_signups(p: DataFrame, raw: DataFrame, mornings: list[datetime]) -> DataFrame:
+    """Every version of the sign-ups with the first and last of the ``mornings`` that knew
+    it, as positions ``since`` and ``until``."""
+    clocks = F.array(*[C.as_timestamp(m) for m in mornings])
+    since = F.size(F.filter(clocks, lambda clock: clock < F.col("exported_at")))
+    known = raw.where(F.col("exported_at") <= C.as_timestamp(mornings[-1]))
+    found = sheets.accepted_rows(sheets.parse_sheet_rows(known)).withColumn("since", since)
+    key = F.struct(*sheets.SHIFT_KEY)
+    newest = (found.groupBy(key.alias("_key"), "since")
+              .agg(F.max(F.struct("exported_at", "sheet_row", *PARTICIPANT_COLUMNS)).alias("_row")))
+    # At most one row for each shift and morning.
+    replaced = F.lead("since", 1, len(mornings)).over(Window.partitionBy("_key").orderBy("since"))
+    from_sheets = newest.select(*[F.col("_row")[c].alias(c) for c in PARTICIPANT_COLUMNS], "since", (replaced - 1).alias("until"))
+    first = newest.groupBy("_key").agg(F.min("since").alias("_first"))
+    given = (skew_safe_join(p.select(PARTICIPANT_COLUMNS).withColumn("_key", key), first, ["_key"])
+             .select(*PARTICIPANT_COLUMNS, F.lit(0).alias("since"), (F.coalesce("_first", F.lit(len(mornings))) - 1).alias("until")))
+    return given.where("until >= 0").unionByName(from_sheets)
+
+
+def morning_rosters(p: DataFrame, raw: DataFrame, a: DataFrame, overrides: DataFrame, mornings: list[datetime],
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """(morning, vanid, proper_organizer, curr_status, sched_bool): the volunteer roster of
+    each of the ``mornings`` (ascending), with the sheet rows exported by then merged in."""
+    comp, live = C.truthy(C.completed(rules)), C.truthy(C.live(rules))
+    oldest = F.date_sub(C.today(mornings[0]), rules.long_window_days - 1)
+    # Days matter only for completions that lie in a window; all other rows of a person fall together.
+    facts = (_known_signups(p, raw, mornings).where("vanid is not null")
+             .groupBy("vanid", "since", "until", F.when(comp & (F.col("date") >= oldest), F.col("date")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(C.truthy(C.eligible(rules))).alias("eligible"), F.count_if(live).alias("live"),
+                  F.count_if(live & F.col("date").isNull()).alias("undated"), F.max(F.when(live, F.col("date"))).alias("last_shift"),
+                  F.max(F.when(C.truthy(C.recruited(rules)), C.latest_key(F.col("recruited_by")))).alias("recruit")))
+    clock = F.element_at(F.array(*[C.as_timestamp(m) for m in mornings]), F.col("at") + 1)
+
+    def done(days: int) -> Column:
+        return F.sum(F.when(C.trailing_window(F.col("day"), F.to_date("clock"), days), F.col("rows")).otherwise(0))
+
+    people = (facts.withColumn("at", F.explode(F.sequence("since", "until"))).withColumn("clock", clock).groupBy("vanid", "clock")
+              .agg(F.sum("eligible").alias("eligible"), F.sum("live").alias("live"), F.sum("undated").alias("undated"),
+                   F.max("last_shift").alias("last_shift"), F.max("recruit")["v"].alias("last_recruit"),
+                   done(rules.short_window_days).alias("c14"), done(rules.long_window_days).alias("c30")).where("eligible > 0"))
+    a = a.where("vanid is not null")
+    times = F.lit(1) if rules.is_documented else F.coalesce("k", F.lit(1))
+    scheduled = sched_flag(F.when(F.col("undated") == 0, F.col("last_shift")), F.col("clock"))
+    lines = (people.join(a.groupBy("vanid").agg(F.count(F.lit(1)).alias("k")), "vanid", "left")
+             .join(a.select("vanid", "organizer").distinct(), "vanid", "left"))
+    return (resolve_proper_organizer(lines, overrides, rules)
+            .select(F.to_date("clock").alias("morning"), *_LINE, C.tier(F.col("c14") * times, F.col("c30") * times, rules).alias("curr_status"),
+                    F.when(F.col("live") > 0, scheduled).alias("sched_bool")).distinct())
+
+
 def last_morning(spark: SparkSession, root: str) -> date | None:
     names = snapshots.list_versions(spark, root)
     return date.fromisoformat(names[-1][-10:]) if names else None
