@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shiftbook.session import join_path
@@ -28,6 +29,10 @@ from shiftbook.sources import snapshots
 from shiftbook.sources.tables import checked
 
 BATCH = "batch_id"
+_STATE = "spark.sql.streaming.stateStore"
+#: Aggregation state on the executors' disks, of which each batch saves only the changes.
+STATE_SETTINGS = {f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                  f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, file_glob: str | None = None,
@@ -58,6 +63,22 @@ def update_log_writer(log_dir: str):
     return write
 
 
+def start_stateful(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, since state that grows with the number of
+    keys would not fit in memory.  A stream begun with another store goes on with that one."""
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()  # the stream keeps a copy of the settings
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_update_stream(aggregated: DataFrame, state_dir: str, available_now: bool = True,
                       processing_time: str | None = None):
     """Start the update-mode query writing to the update log; with
@@ -69,7 +90,7 @@ def run_update_stream(aggregated: DataFrame, state_dir: str, available_now: bool
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_stateful(aggregated.sparkSession, writer)
 
 
 COMPACT_EVERY = 50

@@ -12,7 +12,7 @@ from shiftbook.rules import DEFAULT_RULES, Rules
 from shiftbook.schemas import PARTICIPANTS, SHEET_ROWS
 from shiftbook.session import join_path
 from shiftbook.sources import sheets, signups
-from shiftbook.streaming.common import BATCH, COMPACT_EVERY, compact_log, latest_from_log, read_stream, run_update_stream
+from shiftbook.streaming.common import BATCH, COMPACT_EVERY, compact_log, latest_from_log, read_stream, run_update_stream, start_stateful
 
 COUNTERS_SCHEMA = StructType([
     StructField("vanid", LongType()), StructField("signups", LongType()),
@@ -73,10 +73,10 @@ def stream_sheet_exports(spark: SparkSession, source_dir: str, state_dir: str, s
     batch that runs again after a restart changes nothing.  Rejected rows go to a quarantine
     written by an exactly-once file sink."""
     raw = read_stream(spark, source_dir, SHEET_ROWS, file_glob, max_files_per_trigger)
-    quarantine = (sheets.quarantined_rows(sheets.parse_sheet_rows_stream(raw)).dropDuplicates(["sheet_row"]).writeStream.format("parquet")
-                  .option("checkpointLocation", join_path(state_dir, "quarantine_checkpoint"))
-                  .option("path", join_path(state_dir, "quarantine"))
-                  .trigger(availableNow=True).start())
+    rejected = sheets.quarantined_rows(sheets.parse_sheet_rows_stream(raw)).dropDuplicates(["sheet_row"])
+    quarantine = start_stateful(spark, rejected.writeStream.format("parquet")
+                                .option("checkpointLocation", join_path(state_dir, "quarantine_checkpoint"))
+                                .option("path", join_path(state_dir, "quarantine")).trigger(availableNow=True))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         signups.keep_sheets(batch, store)

@@ -95,3 +95,13 @@ def test_renamed_column_stops_a_stream(spark, odd_dir, scratch):
     _land(p.withColumnRenamed("status", "state"), source, "b")
     with pytest.raises(ValueError, match="state"):
         streams.stream_person_counters(spark, source, os.path.join(scratch, "state"))
+
+
+def test_state_lies_in_rocksdb(spark, small_dir, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    jobs.streaming_person_counters(spark, small_dir, state_dir=scratch)
+    offsets = os.path.join(scratch, "checkpoint", "offsets", "0")
+    with open(offsets) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(key, None) == before
