@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 1 << 15
 _SLICE_BYTES = 1 << 18
+_ROWS = 500
 UNDETERMINED = "und"
 #: Letters of ASCII and all bytes of other characters stay; anything else is a gap.
 _LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
@@ -124,8 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     by more than two standard deviations for a text of that length.  So a few words
     always count as known, and a close relative of a learned language may."""
 
-    @F.arrow_udf("struct<lang_pred string, score double, ambiguous boolean, known boolean>")
-    def identify(column: pa.Array) -> pa.Array:
+    def judged(column: pa.Array) -> pa.Array:
         texts = [t or "" for t in column.to_pylist()]
         sums, trigrams = np.zeros((len(texts), model.evidence.shape[1])), np.zeros(len(texts))
         for first, slots, bounds in _trigrams(texts):
@@ -148,5 +148,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(score < close), pa.array(known)],
                                           names=["lang_pred", "score", "ambiguous", "known"])
 
+    @F.arrow_udf("struct<lang_pred string, score double, ambiguous boolean, known boolean>")
+    def identify(column: pa.Array) -> pa.Array:
+        # A few texts at a time, so that a batch of long ones is not held several times over.
+        return pa.concat_arrays([judged(column.slice(i, _ROWS)) for i in range(0, max(len(column), 1), _ROWS)])
+
     return (docs.withColumn("_language", identify.asNondeterministic()(text_col))
             .withColumns({c: F.col("_language")[c] for c in ("lang_pred", "score", "ambiguous", "known")}).drop("_language"))

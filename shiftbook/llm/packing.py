@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -104,12 +105,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     @F.arrow_udf("array<binary>")
-    def cut(column: pa.Array) -> pa.Array:
-        cuts = []
-        for text in column:
-            ids = token_ids(text.as_py(), path, spell_special) + end
-            cuts.append([ids[i:i + step] for i in range(0, len(ids), step)])
-        return pa.array(cuts, pa.list_(pa.binary()))
+    def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for column in columns:
+                cuts = []
+                for text in column:
+                    ids = token_ids(text.as_py(), path, spell_special) + end
+                    cuts.append([ids[i:i + step] for i in range(0, len(ids), step)])
+                yield pa.array(cuts, pa.list_(pa.binary()))
+        finally:
+            _word_ids.cache_clear()  # workers live on, and later stages need the memory
 
     return (docs.select(id_col, F.posexplode(cut.asNondeterministic()(text_col)).alias("piece", "ids"))
             .select(id_col, "piece", (F.col("piece").cast("long") * capacity).alias("start"),
