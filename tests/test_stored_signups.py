@@ -126,3 +126,9 @@ def test_catalog_tables_and_published_view(spark, odd_dir, scratch):
     for n in (1, 2):
         T.publish(spark, "default.shown", snapshots.replace_table(spark.range(n), scratch + "/shown"))
         assert spark.table("default.shown").count() == n
+
+
+def test_merge_moves_the_signups_once(spark, odd_dir):
+    merged = sheets.merge_sheet_exports(T.load_participants(spark, odd_dir), T.load_sheet_rows(spark, odd_dir))
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("RepartitionByExpression") + plan.count("rangepartitioning") == 1
