@@ -141,10 +141,11 @@ def person_day_stats(p: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 def person_day_features(day_stats: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per (vanid, date) with the person's lifetime values and the day's rolling counts.
 
-    All windows share ``partitionBy('vanid')``, so the per-person-day table is
-    shuffled once.  NULL ids are dropped: they never match a person.  The
+    All windows share their partitions and order, so the per-person-day table is
+    shuffled and sorted once.  NULL ids are dropped: they never match a person.  The
     latest recruiter is not included (see ``latest_field_recruiter``)."""
-    person = Window.partitionBy("vanid")
+    person = (Window.partitionBy("vanid").orderBy(F.unix_date(F.col("date")))
+              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     has_comp = F.col("n_comp") > 0
     live_days = F.when(F.col("n_live") > 0, F.col("date"))
     undated_live = F.sum(F.when((F.col("n_live") > 0) & F.col("date").isNull(), 1).otherwise(0)).over(person)
