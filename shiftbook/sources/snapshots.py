@@ -91,9 +91,13 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
+#: A CSV file with line breaks in its cells is read by one task, so files stay this short.
+CSV_FILE_ROWS = 1_000_000
+
+
 def export_csv(df: DataFrame, root: str) -> str:
     """Export a sorted DataFrame as a folder of gzipped CSV files in a new version.
 
     Sorting with ``orderBy`` range-partitions the rows, so the part files, read
     in name order, hold the rows in sort order."""
-    return replace_table(df, root, fmt="csv", compression="gzip", **CSV_EXPORT_OPTIONS)
+    return replace_table(df, root, fmt="csv", compression="gzip", maxRecordsPerFile=CSV_FILE_ROWS, **CSV_EXPORT_OPTIONS)
