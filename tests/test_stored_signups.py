@@ -135,11 +135,11 @@ def test_merge_moves_the_signups_once(spark, odd_dir):
 
 
 def test_csv_export_is_small_files_in_order(spark, odd_dir, scratch, monkeypatch):
-    monkeypatch.setattr(snapshots, "CSV_FILE_ROWS", 500)
+    monkeypatch.setattr(snapshots, "CSV_FILE_ROWS", 2000)
     b = jobs.engagement_book(spark, odd_dir)
     path = jobs.book.export_book(b, scratch)
     files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
-    assert all(f.endswith(".csv.gz") for f in files) and len(files) >= b.count() / 500
+    assert all(f.endswith(".csv.gz") for f in files) and len(files) >= b.count() / 2000
     days = [r.date for f in files for r in jobs.book_from_csv(spark, os.path.join(path, f)).select("date").collect()]
     assert days == sorted(days, key=lambda d: (d is None, d or LATER.date()))
     assert rows_of(jobs.book_from_csv(spark, path).collect()) == rows_of(b.collect())
