@@ -8,6 +8,7 @@ machine-local folder is only acceptable on a single-machine ``local[...]`` maste
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -48,6 +49,27 @@ def build_session(master: str | None = None, app_name: str = "shiftbook",
     return spark
 
 
+#: Bytes of a Parquet table that one task reads at most.  Sign-ups take some 20 times that in memory.
+SCAN_BYTES = 8 << 20
+#: Bytes of a Parquet table for which a shuffle gets one more partition; small ones are put together again.
+SHUFFLE_BYTES = 4 << 20
+_SCAN, _SHUFFLE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def size_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """Let a table of ``table_bytes`` be worked on by more tasks instead of larger ones.
+
+    Repetitive columns make sign-ups many times smaller on disk than in memory, so tasks
+    sized by the usual limits would sort or group gigabytes.  Settings of the session that
+    make smaller tasks already are kept."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(_SCAN).strip().lower()).groups()
+    if int(number) << 10 * " kmgtp".index(unit or " ") > SCAN_BYTES:
+        spark.conf.set(_SCAN, str(SCAN_BYTES))
+    partitions = table_bytes // SHUFFLE_BYTES
+    if partitions > int(spark.conf.get(_SHUFFLE, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_SHUFFLE, str(partitions))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -104,4 +126,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "home_dir", "ensure_checkpoint_dir", "work_root", "new_run_dir",
-           "join_path", "is_local_path", "local_path"]
+           "join_path", "is_local_path", "local_path", "size_tasks"]

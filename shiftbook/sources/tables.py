@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook import schemas
-from shiftbook.session import join_path
+from shiftbook.session import join_path, size_tasks
+from shiftbook.sources.snapshots import hadoop_fs
 
 PARTICIPANTS = "event_participants"
 ASSIGNMENTS = "region_assignment"
@@ -29,6 +30,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet in schema order; a missing, renamed or retyped column is an error."""
+    fs, found = hadoop_fs(spark, path)
+    size_tasks(spark, fs.getContentSummary(found).getLength())
     return checked(spark.read.parquet(path), schema, path)
 
 
