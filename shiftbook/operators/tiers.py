@@ -66,20 +66,21 @@ def tier_history(p: DataFrame, start: date, end: date, rules: Rules = DEFAULT_RU
 
     Every person gets a dense calendar (``sequence`` + ``explode``) reaching back
     far enough to fill the first day's 30-day window; completion counts are
-    unioned in as one row per person-day and summed over range frames."""
+    unioned in as one row per person-day and summed over range frames.  Those take in
+    all rows of a day, so the calendar is never grouped, which would hold it in memory."""
     lead = rules.long_window_days - 1
     first = F.date_sub(C.as_date(start), lead)
     last = C.as_date(end)
     people = p.where(F.col("vanid").isNotNull() & C.eligible(rules)).select("vanid").distinct()
     grid = people.select("vanid", F.explode(F.sequence(first, last)).alias("date"),
-                         F.lit(0).cast("long").alias("n"))
+                         F.lit(0).cast("long").alias("n"), F.lit(True).alias("listed"))
     comps = (p.where(F.col("vanid").isNotNull() & C.completed(rules) & F.col("date").between(first, last))
-             .groupBy("vanid", "date").agg(F.count(F.lit(1)).alias("n")))
-    daily = grid.unionByName(comps).groupBy("vanid", "date").agg(F.sum("n").alias("n"))
+             .groupBy("vanid", "date").agg(F.count(F.lit(1)).alias("n"), F.lit(False).alias("listed")))
+    daily = grid.unionByName(comps)
     counted = daily.select(
-        "vanid", "date",
+        "vanid", "date", "listed",
         rolling_sum(daily, "n", rules.short_window_days).alias("c14"),
         rolling_sum(daily, "n", rules.long_window_days).alias("c30"))
-    return (counted.where(F.col("date") >= C.as_date(start))
+    return (counted.where(F.col("listed") & (F.col("date") >= C.as_date(start)))
             .select("vanid", F.col("date").alias("day"), "c14", "c30",
                     C.tier(F.col("c14"), F.col("c30"), rules, compat=False).alias("tier")))

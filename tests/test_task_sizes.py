@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shiftbook.schemas import PARTICIPANTS
 from shiftbook.session import SCAN_BYTES, SHUFFLE_BYTES, size_tasks
 from shiftbook.sources import tables as T
 
@@ -28,7 +29,8 @@ def test_large_tables_get_more_tasks(spark, settings, given, kept):
     assert settings.get(SHUFFLE) == "5000"
 
 
-def test_reading_a_table_sizes_tasks(spark, settings, odd_dir):
+def test_reading_a_table_sizes_tasks(spark, settings, scratch):
     settings.set(SCAN, "128m")
-    T.load_participants(spark, odd_dir)
+    spark.createDataFrame([], PARTICIPANTS).write.parquet(T.table_path(scratch, T.PARTICIPANTS))
+    T.load_participants(spark, scratch)
     assert settings.get(SCAN) == str(SCAN_BYTES)
