@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.rules import EXPORT_PULLED_AT
 from shiftbook.schemas import PARTICIPANT_COLUMNS
-from shiftbook.sources import sheets, signups
+from shiftbook.sources import day_tables, sheets, signups
 from tests.helpers import rows_of
 
 
@@ -37,3 +37,19 @@ def test_export_without_sheets_is_stored_as_it_comes(spark, scratch):
     p = _signups(spark, 300)
     signups.take_in_export(spark, p, scratch, EXPORT_PULLED_AT)
     assert rows_of(signups.stored_signups(spark, scratch).collect()) == rows_of(p.collect())
+
+
+@pytest.mark.parametrize(("changed", "whole"), [(1, False), (60, True)])
+def test_many_changed_days_are_not_stored_apart(spark, scratch, changed, whole):
+    p = _signups(spark, 2000)
+    signups.take_in_export(spark, p, scratch, EXPORT_PULLED_AT, "first")
+    # Made-up sheet rows for the days of the last sign-ups.
+    found = (p.where(F.col("signup_date").isNotNull() & F.col("date").isNotNull()).orderBy(F.desc("name")).limit(changed).withColumn("status", F.lit("Cancelled"))
+             .withColumn("exported_at", F.lit(datetime(2026, 10, 3)).cast("timestamp_ntz")).withColumn("sheet_row", F.col("vanid"))).cache()
+    want = rows_of(sheets.merge_accepted_rows(p, found).collect())
+    signups.snapshots.replace_table(found.select("sheet_row", "exported_at", *PARTICIPANT_COLUMNS), f"{scratch}/{signups.SHEETS}")
+    for _ in range(2):  # merging again changes nothing
+        signups.merge_sheets(spark, scratch)
+        assert rows_of(signups.stored_signups(spark, scratch).collect()) == want
+        assert (len(day_tables.versions_in_use(spark, f"{scratch}/{signups.TABLE}")) == 1) == whole
+        assert signups.export_in_use(spark, scratch) == (EXPORT_PULLED_AT, "first")
