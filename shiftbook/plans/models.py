@@ -63,8 +63,13 @@ def _history_columns(comp, flake, rows) -> dict:
 
 
 def _fit(train: DataFrame, features: list[str], label: str):
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(train)
-    return LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01).fit(assembled)
+    """A model of ``label``.  Fitting reads the rows several times, so they are kept until it ends."""
+    kept = train.select(*features, label).persist()
+    try:
+        assembled = VectorAssembler(inputCols=features, outputCol="features").transform(kept)
+        return LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01).fit(assembled)
+    finally:
+        kept.unpersist()
 
 
 def _score(model, rows: DataFrame, features: list[str], out: str) -> DataFrame:

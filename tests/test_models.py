@@ -47,3 +47,16 @@ def test_flake_scores_are_probabilities(spark, small_dir):
     out = jobs.flake_risk_model(spark, small_dir)
     assert out.where((F.col("flake_prob") < 0) | (F.col("flake_prob") > 1)).count() == 0
     assert out.count() == out.select("vanid", "event", "date", "time").distinct().count()
+
+
+def test_training_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def feature(i):
+        computed.add(1)
+        return float(i % 7)
+
+    train = spark.range(200).select(feature("id").alias("x"), (F.col("id") % 2).cast("double").alias("label"))
+    models._fit(train, ["x"], "label")
+    assert computed.value == 200
