@@ -59,10 +59,13 @@ def _a(spark, d):
     return T.load_assignments(spark, d)
 
 
-def _merged(spark, d, root, pulled_at):
-    """The sign-ups of ``d`` with its sheet exports, as stored under ``root``."""
+def _merged(spark, d, root, pulled_at, accepted=None):
+    """The sign-ups of ``d`` with its sheet exports, as stored under ``root``.  ``accepted``
+    are the rows of these if they were imported before."""
     delivery = "given" if d.startswith(T.CATALOG) else signups.delivery_of(spark, T.table_path(d, T.PARTICIPANTS))
-    signups.update(spark, T.load_participants(spark, d), T.load_sheet_rows(spark, d), root, pulled_at, delivery)
+    if accepted is None:
+        accepted = sheets.accepted_rows(sheets.parse_sheet_rows(T.load_sheet_rows(spark, d)))
+    signups.update_parsed(spark, T.load_participants(spark, d), accepted, root, pulled_at, delivery)
     return signups.stored_signups(spark, root)
 
 
@@ -262,8 +265,8 @@ def refresh_from_sheets(spark: SparkSession, tables_dir: str, as_of: datetime =
     upsert the others into the stored sign-ups, build the 22-column book from
     those, replace the book table and export it; returns the book as written."""
     root, sheet_rows = _out(spark, out_root, "refresh_from_sheets"), T.load_sheet_rows(spark, tables_dir)
-    loads.import_signup_sheet(spark, sheet_rows, root)
-    merged = _merged(spark, tables_dir, out_root or _store(spark, tables_dir) or root, pulled_at)
+    imported = spark.read.parquet(loads.import_signup_sheet(spark, sheet_rows, root).table)
+    merged = _merged(spark, tables_dir, out_root or _store(spark, tables_dir) or root, pulled_at, imported)
     b = book.engagement_book(merged, _a(spark, tables_dir), _o(spark, tables_dir), as_of, base_url, rules)
     written = spark.read.parquet(snapshots.replace_table(b, join_path(root, "engagement_book")))
     book.export_book(written, join_path(root, "export"), base_url)

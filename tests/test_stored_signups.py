@@ -143,3 +143,10 @@ def test_csv_export_is_small_files_in_order(spark, odd_dir, scratch, monkeypatch
     days = [r.date for f in files for r in jobs.book_from_csv(spark, os.path.join(path, f)).select("date").collect()]
     assert days == sorted(days, key=lambda d: (d is None, d or LATER.date()))
     assert rows_of(jobs.book_from_csv(spark, path).collect()) == rows_of(b.collect())
+
+
+def test_refresh_parses_the_sheets_once(spark, odd_dir, scratch, monkeypatch):
+    parsed, parse = [], sheets.parse_sheet_rows
+    monkeypatch.setattr(sheets, "parse_sheet_rows", lambda raw: parsed.append(raw) or parse(raw))
+    jobs.refresh_from_sheets(spark, odd_dir, out_root=scratch)
+    assert len(parsed) == 1
