@@ -44,8 +44,10 @@ def _known_signups(p: DataFrame, raw: DataFrame, mornings: list[datetime]) -> Da
     replaced = F.lead("since", 1, len(mornings)).over(Window.partitionBy("_key").orderBy("since"))
     from_sheets = newest.select(*[F.col("_row")[c].alias(c) for c in PARTICIPANT_COLUMNS], "since", (replaced - 1).alias("until"))
     first = newest.groupBy("_key").agg(F.min("since").alias("_first"))
-    given = (skew_safe_join(p.select(PARTICIPANT_COLUMNS).withColumn("_key", key), first, ["_key"])
-             .select(*PARTICIPANT_COLUMNS, F.lit(0).alias("since"), (F.coalesce("_first", F.lit(len(mornings))) - 1).alias("until")))
+    others, listed = sheets.split_by_shifts(p, found)
+    given = (skew_safe_join(listed.withColumn("_key", key), first, ["_key"])
+             .select(*PARTICIPANT_COLUMNS, F.lit(0).alias("since"), (F.coalesce("_first", F.lit(len(mornings))) - 1).alias("until"))
+             .unionByName(others.withColumns({"since": F.lit(0), "until": F.lit(len(mornings) - 1)})))
     return given.where("until >= 0").unionByName(from_sheets)
 
 

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from shiftbook import jobs
+from shiftbook.operators.skew import skew_safe_join
 from shiftbook.plans import reports, roster_history
 from shiftbook.sources import sheets
 from shiftbook.sources import tables as T
@@ -51,3 +52,12 @@ def test_periods_of_a_line(spark, scratch):
         assert not roster_history.add_morning(roster.limit(0), scratch, first)
     got = {(r.vanid, r.valid_from.day, r.valid_to and r.valid_to.day, r.curr_status) for r in roster_history.read_history(spark, scratch).collect()}
     assert got == {(1, 1, 3, "active"), (1, 4, None, "active"), (2, 2, 3, None), (2, 3, 4, "active")}
+
+
+def test_only_signups_in_sheets_are_joined(spark, odd_dir, monkeypatch):
+    joined = []
+    monkeypatch.setattr(roster_history, "skew_safe_join", lambda big, *rest: joined.append(big) or skew_safe_join(big, *rest))
+    p = T.load_participants(spark, odd_dir)
+    raw = T.load_sheet_rows(spark, odd_dir).limit(5)
+    roster_history._known_signups(p, raw, [datetime(2027, 1, 1, 10)])
+    assert joined[0].count() < p.count() / 2
