@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftbook.session import ensure_checkpoint_dir
+from shiftbook.session import ensure_checkpoint_dir, shuffle_parts
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str) -> DataFrame:
@@ -35,7 +35,7 @@ def numbered(df: DataFrame, partition_by: list[str], order: list[Column], col: s
     group's rows in lower partitions, computed from a table of one count per
     (group, partition), and added to the position."""
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        partitions = shuffle_parts(df.sparkSession)
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c) for c in partition_by] + list(order)
     # Range bounds come from sampling, so the placement is materialized once:

@@ -66,10 +66,15 @@ def size_tasks(spark: SparkSession, table_bytes: int) -> None:
     if int(number) << 10 * " kmgtp".index(unit or " ") > SCAN_BYTES:
         spark.conf.set(_SCAN, str(SCAN_BYTES))
     partitions = table_bytes // SHUFFLE_BYTES
-    if partitions > int(spark.conf.get(_SHUFFLE, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+    if partitions > shuffle_parts(spark):
         spark.conf.set(_SHUFFLE, str(partitions))
 
 
+def shuffle_parts(spark: SparkSession) -> int:
+    """Into how many parts a shuffle deals its rows before small ones are put together."""
+    return int(spark.conf.get(_SHUFFLE, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -126,4 +131,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "home_dir", "ensure_checkpoint_dir", "work_root", "new_run_dir",
-           "join_path", "is_local_path", "local_path", "size_tasks"]
+           "join_path", "is_local_path", "local_path", "shuffle_parts", "size_tasks"]

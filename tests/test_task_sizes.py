@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shiftbook.operators.ranking import numbered
 from shiftbook.schemas import PARTICIPANTS
 from shiftbook.session import SCAN_BYTES, SHUFFLE_BYTES, size_tasks
 from shiftbook.sources import tables as T
@@ -34,3 +36,10 @@ def test_reading_a_table_sizes_tasks(spark, settings, scratch):
     spark.createDataFrame([], PARTICIPANTS).write.parquet(T.table_path(scratch, T.PARTICIPANTS))
     T.load_participants(spark, scratch)
     assert settings.get(SCAN) == str(SCAN_BYTES)
+
+
+def test_numbering_gets_more_tasks_for_large_tables(spark, settings):
+    settings.set(SHUFFLE, "40")
+    got = numbered(spark.range(1000), [], [F.col("id")], "n")
+    assert got.select(F.spark_partition_id()).distinct().count() > 20
+    assert got.where("n <> id + 1").count() == 0
