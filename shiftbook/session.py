@@ -53,7 +53,10 @@ def build_session(master: str | None = None, app_name: str = "shiftbook",
 SCAN_BYTES = 8 << 20
 #: Bytes of a Parquet table for which a shuffle gets one more partition; small ones are put together again.
 SHUFFLE_BYTES = 4 << 20
+#: Bytes of a shuffle up to which small partitions are put together for one task.  In memory they take some 7 times that.
+TASK_BYTES = 8 << 20
 _SCAN, _SHUFFLE = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def size_tasks(spark: SparkSession, table_bytes: int) -> None:
@@ -62,9 +65,10 @@ def size_tasks(spark: SparkSession, table_bytes: int) -> None:
     Repetitive columns make sign-ups many times smaller on disk than in memory, so tasks
     sized by the usual limits would sort or group gigabytes.  Settings of the session that
     make smaller tasks already are kept."""
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(_SCAN).strip().lower()).groups()
-    if int(number) << 10 * " kmgtp".index(unit or " ") > SCAN_BYTES:
-        spark.conf.set(_SCAN, str(SCAN_BYTES))
+    for key, most in ((_SCAN, SCAN_BYTES), (_TASK, TASK_BYTES)):
+        number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+        if int(number) << 10 * " kmgtp".index(unit or " ") > most:
+            spark.conf.set(key, str(most))
     partitions = table_bytes // SHUFFLE_BYTES
     if partitions > shuffle_parts(spark):
         spark.conf.set(_SHUFFLE, str(partitions))
