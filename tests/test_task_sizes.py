@@ -46,9 +46,9 @@ def test_grouping_more_rows_takes_more_tasks(spark, settings, monkeypatch):
     settings.set(TASK, "64MB")
     size_tasks(spark, 1)
     # Made-up ids and texts; the hashes hardly compress, so some 14 MB are shuffled.
-    rows = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
     tasks = rows.groupBy("id").agg(F.max("text").alias("text")).select(F.spark_partition_id().alias("task"), F.length("text").alias("n"))
-    assert tasks.groupBy("task").agg(F.max("n")).count() > 8
+    assert len(tasks.groupBy("task").agg(F.max("n")).collect()) > 8  # a count would leave out the texts
 
 
 def test_reading_a_table_sizes_tasks(spark, settings, scratch):
