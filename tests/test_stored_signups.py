@@ -150,3 +150,22 @@ def test_refresh_parses_the_sheets_once(spark, odd_dir, scratch, monkeypatch):
     monkeypatch.setattr(sheets, "parse_sheet_rows", lambda raw: parsed.append(raw) or parse(raw))
     jobs.refresh_from_sheets(spark, odd_dir, out_root=scratch)
     assert len(parsed) == 1
+
+
+def test_merged_sheet_rows_are_moved_once_and_copies_count_once(spark, odd_dir):
+    p, raw = T.load_participants(spark, odd_dir), T.load_sheet_rows(spark, odd_dir)
+    accepted = sheets.accepted_rows(sheets.parse_sheet_rows_stream(raw.unionByName(raw)))
+    merged = sheets.merge_accepted_rows(p, accepted)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "RepartitionByExpression" not in plan and "rangepartitioning" not in plan
+    assert rows_of(merged.collect()) == rows_of(sheets.merge_sheet_exports(p, raw).collect())
+
+
+def test_changed_rows_show_name_parts_and_links_as_stored(spark, odd_dir):
+    row = jobs.engagement_book(spark, odd_dir).where("vanid is not null and name is not null").first()
+    before = spark.createDataFrame([row] * 2, jobs.engagement_book(spark, odd_dir).schema)
+    after = before.withColumns({"last_name": F.lit("made up"), "myc_url": F.lit(None).cast("string")})  # as another program might store them
+    changed = jobs.refresh.changed_rows(before, after, before.select("vanid").distinct()).collect()
+    assert rows_of(changed) == rows_of([(*row, 2, 0), (*after.first(), 0, 2)])
+    plan = jobs.refresh.changed_rows(before, before, before.select("vanid").distinct())._jdf.queryExecution().optimizedPlan().toString()
+    assert "myc_url" not in next(line for line in plan.splitlines() if "Aggregate [vanid" in line).split("], [")[0]
